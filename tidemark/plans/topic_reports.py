@@ -261,3 +261,44 @@ SELECT to_timestamp(ws / 1000) AS window_start,
        count(DISTINCT amount) AS distinct_amounts
 FROM w GROUP BY ws, country
 """
+
+
+def late_drop_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival day: events, window memberships dropped as late, fully dropped events."""
+    from tidemark.operators.lateness import late_drop_report as report
+
+    records = messages(spark, base_dir)
+    decoded = decode_payloads(records, EVENT_SCHEMA_DDL, keep=("timestamp",))
+    events = decoded.where(~F.col("bad") & F.col("timeField").isNotNull())
+    return report(records, events)
+
+
+LATE_DROP_REPORT_SQL = _DECODED + """, days AS (
+  SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM messages
+), ev AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, timeField, row_number() OVER () AS rid
+  FROM decoded WHERE NOT bad AND timeField IS NOT NULL
+), per_day AS (
+  SELECT days.day, count(ev.timeField) AS events, max(ev.timeField) AS mx
+  FROM days LEFT JOIN ev ON ev.day = days.day GROUP BY days.day
+), wm AS (
+  SELECT day, events,
+         max(mx) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           - INTERVAL 30 MINUTE AS watermark
+  FROM per_day
+), pw AS (SELECT *, lag(watermark) OVER (ORDER BY day) AS prev FROM wm),
+mem AS (
+  SELECT ev.day, ev.rid,
+         (CAST(floor(epoch_ms(ev.timeField) / 14400000) AS BIGINT) - k) * 14400000 + 43200000 AS wend,
+         epoch_ms(pw.prev) AS prev_ms
+  FROM ev JOIN pw ON pw.day = ev.day, range(3) r(k)
+), per_event AS (
+  SELECT day, rid, count(*) FILTER (WHERE prev_ms IS NOT NULL AND wend <= prev_ms) AS d
+  FROM mem GROUP BY day, rid
+), drops AS (
+  SELECT day, sum(d) AS dropped, count(*) FILTER (WHERE d = 3) AS fully FROM per_event GROUP BY day
+)
+SELECT pw.day, pw.events, CAST(coalesce(drops.dropped, 0) AS BIGINT) AS dropped_memberships,
+       CAST(coalesce(drops.fully, 0) AS BIGINT) AS fully_dropped, pw.watermark
+FROM pw LEFT JOIN drops ON drops.day = pw.day
+"""
