@@ -56,10 +56,14 @@ def crosstab_long(df: DataFrame, a: str, b: str, count_col: str = "count") -> Da
 def crosstab_wide(df: DataFrame, a: str, b: str, b_values: Sequence) -> DataFrame:
     """Contingency table: one row per distinct ``a`` label, one column per ``b`` value.
 
-    The first column is ``<a>_<b>`` holding ``a`` as text (null labelled
-    ``null``); each listed ``b`` value is a bigint column, 0 for absent pairs.
+    The first column is ``<a>_<b>`` holding ``a`` as text; each listed ``b``
+    value is a bigint column named by its text, 0 for absent pairs. Nulls on
+    either side are labelled ``null`` (list ``None`` to get a null column).
     """
     label = f"{a}_{b}"
-    labelled = df.select(crosstab_labels(F.col(a)).alias(label), F.col(b).alias("_b"))
-    counts = [_count_when(F.col("_b") == F.lit(v), str(v)) for v in b_values]
+    labelled = df.select(
+        crosstab_labels(F.col(a)).alias(label), crosstab_labels(F.col(b)).alias("_b")
+    )
+    names = [NULL_LABEL if v is None else str(v) for v in b_values]
+    counts = [_count_when(F.col("_b") == F.lit(n), n) for n in names]
     return labelled.groupBy(label).agg(*counts)
