@@ -78,3 +78,9 @@ def test_hourly_amounts_selected_columns(spark, sf001):
     events = topic_reports.decoded_messages(spark, sf001).where("not bad and timeField is not null")
     assert df.agg(F.sum("n")).first()[0] == events.count()
     assert df.groupBy("start", "country").count().where("count > 1").count() == 0
+
+
+def test_job_runs_match_reference_sql(spark, sf001):
+    compare_with_sql(job_runs.daily_profile_job(spark, sf001), job_runs.DAILY_PROFILE_JOB_SQL, sf001)
+    compare_with_sql(job_runs.by_activity_job(spark, sf001), job_runs.BY_ACTIVITY_JOB_SQL, sf001)
+    compare_with_sql(job_runs.hourly_amounts_job(spark, sf001), job_runs.HOURLY_AMOUNTS_JOB_SQL, sf001)

@@ -15,6 +15,9 @@ CASES = [
     (tr.offset_gaps, tr.OFFSET_GAPS_SQL),
     (tr.crosstab, tr.CROSSTAB_SQL),
     (tr.batch_profile_messages, tr.BATCH_PROFILE_MESSAGES_SQL),
+    (tr.time_encoding_audit, tr.TIME_ENCODING_AUDIT_SQL),
+    (tr.decode_offset_date, tr.DECODE_OFFSET_DATE_SQL),
+    (tr.parse_json_schema, tr.PARSE_JSON_SCHEMA_SQL),
 ]
 
 

@@ -153,10 +153,11 @@ def batch_profile_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
-# Records decoded with the event model: JSON types decide every field.
-_DECODED = """
+def decoded_cte(source: str = "messages") -> str:
+    """Records of ``source`` decoded with the event model: JSON types decide every field."""
+    return """
 WITH m0 AS (
-  SELECT topic, "partition", "offset", "timestamp", decode(value) AS txt FROM messages
+  SELECT topic, "partition", "offset", "timestamp", decode(value) AS txt FROM """ + source + """
 ), m1 AS (
   SELECT *, CASE WHEN txt IS NULL OR txt = '' THEN true
                  WHEN NOT json_valid(txt) THEN true
@@ -188,11 +189,14 @@ WITH m0 AS (
 )
 """
 
-MESSAGES_TO_EVENTS_SQL = _DECODED + """
+
+DECODED_MESSAGES_CTE = decoded_cte()
+
+MESSAGES_TO_EVENTS_SQL = DECODED_MESSAGES_CTE + """
 SELECT "partition", "offset", "timestamp", id, timeField, amount, country, bad FROM decoded
 """
 
-DECODE_QUALITY_BY_HOUR_SQL = _DECODED + """
+DECODE_QUALITY_BY_HOUR_SQL = DECODED_MESSAGES_CTE + """
 SELECT to_timestamp(CAST(floor(epoch("timestamp") / 3600) AS BIGINT) * 3600) AS hour_start,
        count(*) AS records,
        count(*) FILTER (WHERE bad) AS bad,
@@ -203,7 +207,7 @@ SELECT to_timestamp(CAST(floor(epoch("timestamp") / 3600) AS BIGINT) * 3600) AS
 FROM decoded GROUP BY 1
 """
 
-COUNTRY_SPELLING_VARIANTS_SQL = _DECODED + """, s AS (
+COUNTRY_SPELLING_VARIANTS_SQL = DECODED_MESSAGES_CTE + """, s AS (
   SELECT country, upper(trim(country, ' ' || chr(9) || chr(10) || chr(13))) AS normalized, count(*) AS rows
   FROM decoded WHERE NOT bad AND country IS NOT NULL GROUP BY country
 )
@@ -217,7 +221,7 @@ SELECT topic, "partition", "offset", count(*) AS copies, min("timestamp") AS arr
 FROM messages GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
 
-REPLAYED_EVENTS_SQL = _DECODED + """, r AS (
+REPLAYED_EVENTS_SQL = DECODED_MESSAGES_CTE + """, r AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp", id, timeField, amount, country
   FROM decoded WHERE NOT bad AND id IS NOT NULL AND timeField IS NOT NULL
 )
@@ -237,7 +241,7 @@ SELECT topic, "partition", after_offset, next_offset, next_offset - after_offset
 FROM n WHERE next_offset - after_offset > 1
 """
 
-CROSSTAB_SQL = _DECODED + """
+CROSSTAB_SQL = DECODED_MESSAGES_CTE + """
 SELECT coalesce(country, 'null') AS country_partition,
 """ + ",\n".join(
     f"""       count(*) FILTER (WHERE "partition" = {p}) AS "{p}\"""" for p in TOPIC_PARTITIONS
@@ -245,7 +249,7 @@ SELECT coalesce(country, 'null') AS country_partition,
 FROM decoded WHERE NOT bad GROUP BY 1
 """
 
-BATCH_PROFILE_MESSAGES_SQL = _DECODED + """, e AS (
+BATCH_PROFILE_MESSAGES_SQL = DECODED_MESSAGES_CTE + """, e AS (
   SELECT *, epoch_ms(timeField) AS ems FROM decoded WHERE NOT bad AND timeField IS NOT NULL
 ), w AS (
   SELECT e.*, (CAST(floor(ems / 14400000) AS BIGINT) - k) * 14400000 AS ws FROM e, range(3) r(k)
@@ -273,7 +277,7 @@ def late_drop_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report(records, events)
 
 
-LATE_DROP_REPORT_SQL = _DECODED + """, days AS (
+LATE_DROP_REPORT_SQL = DECODED_MESSAGES_CTE + """, days AS (
   SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM messages
 ), ev AS (
   SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, timeField, row_number() OVER () AS rid
@@ -302,3 +306,72 @@ SELECT pw.day, pw.events, CAST(coalesce(drops.dropped, 0) AS BIGINT) AS dropped_
        CAST(coalesce(drops.fully, 0) AS BIGINT) AS fully_dropped, pw.watermark
 FROM pw LEFT JOIN drops ON drops.day = pw.day
 """
+
+
+TIME_ENCODING_AUDIT_SQL = """
+WITH m AS (SELECT decode(value) AS txt FROM messages),
+c AS (
+  SELECT CASE
+    WHEN txt IS NULL OR txt = '' THEN 'no_payload'
+    WHEN NOT json_valid(txt) THEN 'not_object'
+    WHEN json_type(txt) <> 'OBJECT' THEN 'not_object'
+    WHEN json_type(txt, '$.timeField') IS NULL THEN 'missing'
+    WHEN json_type(txt, '$.timeField') = 'NULL' THEN 'json_null'
+    WHEN json_type(txt, '$.timeField') IN ('BIGINT', 'UBIGINT') THEN
+      CASE WHEN TRY_CAST(txt ->> '$.timeField' AS HUGEINT) BETWEEN 946684800000 AND 4102444799999 THEN 'epoch_ms'
+           WHEN TRY_CAST(txt ->> '$.timeField' AS HUGEINT) BETWEEN 946684800 AND 4102444799 THEN 'epoch_seconds'
+           ELSE 'other_integer' END
+    WHEN json_type(txt, '$.timeField') = 'DOUBLE' THEN 'decimal'
+    WHEN json_type(txt, '$.timeField') = 'VARCHAR' THEN
+      CASE WHEN regexp_matches(txt ->> '$.timeField', '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}$') THEN 'iso_text'
+           WHEN regexp_matches(txt ->> '$.timeField', '^[0-9]+$') THEN 'digit_text'
+           ELSE 'other_text' END
+    ELSE 'other' END AS encoding
+  FROM m
+)
+SELECT encoding, count(*) AS rows, count(*) / (SELECT count(*) FROM messages) AS share
+FROM c GROUP BY encoding
+"""
+
+DECODE_OFFSET_DATE_SQL = """
+WITH m AS (SELECT "partition", "offset", decode(value) AS txt FROM messages),
+o AS (
+  SELECT *, CASE WHEN txt IS NULL OR txt = '' THEN false
+                 WHEN NOT json_valid(txt) THEN false
+                 WHEN json_type(txt) <> 'OBJECT' THEN false
+                 ELSE coalesce(json_type(txt, '$.timeField') = 'VARCHAR', false) END AS is_text
+  FROM m
+)
+SELECT "partition", "offset", txt ->> '$.timeField' AS time_text,
+       CASE WHEN regexp_matches(txt ->> '$.timeField',
+                                '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}$')
+            THEN CAST(timezone('UTC', try_strptime(txt ->> '$.timeField', '%Y-%m-%dT%H:%M:%S%z')) AS DATE)
+       END AS event_date
+FROM o WHERE is_text
+"""
+
+PARSE_JSON_SCHEMA_SQL = """
+WITH m0 AS (SELECT "partition", "offset", decode(value) AS txt FROM messages),
+m1 AS (
+  SELECT *, CASE WHEN txt IS NULL OR txt = '' THEN true
+                 WHEN NOT json_valid(txt) THEN true
+                 ELSE json_type(txt) <> 'OBJECT' END AS bad
+  FROM m0
+), m2 AS (
+  SELECT *,
+    CASE WHEN NOT bad THEN json_type(txt, '$.id') END AS t_id,
+    CASE WHEN NOT bad THEN json_type(txt, '$.timeField') END AS t_time,
+    CASE WHEN NOT bad THEN json_type(txt, '$.amount') END AS t_amount,
+    CASE WHEN NOT bad THEN json_type(txt, '$.country') END AS t_country,
+    CASE WHEN NOT bad THEN json_type(txt, '$.channel') END AS t_channel
+  FROM m1
+)
+SELECT "partition", "offset",
+  CASE WHEN t_id IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN txt ->> '$.id' END AS id,
+  CASE WHEN t_time IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN txt ->> '$.timeField' END AS timeField,
+  CASE WHEN t_amount IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(txt ->> '$.amount' AS DOUBLE) END AS amount,
+  CASE WHEN t_country IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN txt ->> '$.country' END AS country,
+  CASE WHEN t_channel IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN txt ->> '$.channel' END AS channel,
+  bad
+FROM m2
+"""
