@@ -96,33 +96,44 @@ def variant_kind(v: Column) -> Column:
 
 def typed_value(v: Column, dtype: T.DataType, literal: Column | None = None) -> Column:
     """Convert one VARIANT field to ``dtype`` with strict JSON typing rules."""
-    kind = variant_kind(v)
+    return finish_value(typed_candidate(v, variant_kind(v), dtype, literal), dtype)
+
+
+def typed_candidate(v: Column, kind: Column, dtype: T.DataType, literal: Column | None = None) -> Column:
+    """The field's value in ``dtype`` when its JSON type fits, else null.
+
+    ``kind`` is the variant's type name, computed once per field by the caller.
+    Floating values still need ``finish_value`` (NaN and infinities are no
+    JSON numbers).
+    """
     is_int = kind.isin(*INTEGER_VARIANT_TYPES)
     is_number = is_int | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     if isinstance(dtype, T.StringType):
-        number_text = F.try_variant_get(v, "$", "string")
-        if literal is not None:
-            number_text = F.when(is_int, number_text).otherwise(literal)
-        return F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).when(
-            is_number, number_text
-        )
+        as_text = F.try_variant_get(v, "$", "string")
+        number_text = as_text if literal is None else F.when(is_int, as_text).otherwise(literal)
+        return F.when(kind == "STRING", as_text).when(is_number, number_text)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return F.when(is_int, F.try_variant_get(v, "$", dtype.simpleString()))
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        x = F.try_variant_get(v, "$", dtype.simpleString())
-        finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")).cast(dtype))
-        return F.when(is_number & finite, x)
-    if isinstance(dtype, T.DecimalType):
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
         return F.when(is_number, F.try_variant_get(v, "$", dtype.simpleString()))
     if isinstance(dtype, T.BooleanType):
         return F.when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
     if isinstance(dtype, T.TimestampType):
-        return epoch_millis_to_timestamp(F.when(is_int, F.try_variant_get(v, "$", "bigint")))
+        return F.when(is_int, F.try_variant_get(v, "$", "bigint"))
     if isinstance(dtype, T.VariantType):
         return v
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
+def finish_value(raw: Column, dtype: T.DataType) -> Column:
+    """Last checks on a candidate: finite floats; integral timestamps from epoch ms."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf")).cast(dtype)), raw)
+    if isinstance(dtype, T.TimestampType):
+        return epoch_millis_to_timestamp(raw)
+    return raw
+
+
 def epoch_millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to TIMESTAMP; out-of-range values give null, not errors."""
     in_range = ms.between(F.lit(MIN_EPOCH_MILLIS), F.lit(MAX_EPOCH_MILLIS))
@@ -144,6 +155,34 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a bounded input that arrives in fewer partitions than there are cores.
+
+    Decoding is CPU bound and runs before the first shuffle, so a single
+    large file split would leave most cores idle. Inputs already split at
+    least as finely as the cluster's parallelism (every large input) are
+    left as they are; streams are never touched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def parse_once(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """``keep``, ``_text`` and ``_json``: the payload parsed exactly once per row.
+
+    The parse is emitted by a one-row generator. Later filters on decoded
+    fields (a ``bad`` check, a window's not-null check) then stay above it;
+    pushed below a plain projection, each would inline and re-run the parse.
+    Filters on the ``keep`` columns still reach the scan.
+    """
+    parsed = F.struct(parse_variant_fields(F.col("_text"), schema).alias("_json"))
+    return df.select(*keep, "_text", F.inline(F.array(parsed)))
+
+
 def decode_payloads(
     df: DataFrame,
     schema: T.StructType | str = EVENT_SCHEMA_DDL,
@@ -158,25 +197,56 @@ def decode_payloads(
 
     Output: ``keep`` columns, one column per schema field (event-time fields
     as TIMESTAMP), the ``bad`` flag and, if ``raw_col`` is given, the raw text.
+
+    The work is staged so every per-field step runs once per row: one JSON
+    parse into variants, then each field's JSON type, then its typed value,
+    then the final checks.
     """
     schema = as_schema(schema)
     time_fields = set(time_fields)
     keep = list(keep)
     src = df.schema[value_col].dataType
     text = payload_text(F.col(value_col)) if isinstance(src, T.BinaryType) else F.col(value_col)
-    staged = df.select(*keep, text.alias("_text")).select(
-        *keep, "_text", parse_variant_fields(F.col("_text"), schema).alias("_json")
+    fields = list(schema.fields)
+    targets = []
+    for f in fields:
+        dtype = f.dataType
+        if f.name in time_fields and not isinstance(dtype, T.TimestampType):
+            if not isinstance(dtype, (T.LongType, T.IntegerType)):
+                raise ValueError(f"event-time field {f.name} must be integral epoch millis")
+            dtype = T.TimestampType()
+        targets.append(dtype)
+    slots = [f"_f{i}" for i in range(len(fields))]
+
+    parsed = parse_once(spread_small_input(df.select(*keep, text.alias("_text"))), schema, keep)
+    typed_kinds = parsed.select(
+        *keep,
+        "_text",
+        "_json",
+        is_bad_payload(F.col("_text"), F.col("_json")).alias("_bad"),
+        *[variant_kind(F.col("_json").getField(f.name)).alias(f"{s}k") for f, s in zip(fields, slots)],
+    )
+    candidates = typed_kinds.select(
+        *keep,
+        "_text",
+        "_bad",
+        *[
+            F.when(
+                ~F.col("_bad"),
+                typed_candidate(
+                    F.col("_json").getField(f.name),
+                    F.col(f"{s}k"),
+                    dtype,
+                    json_number_literal(F.col("_text"), f.name),
+                ),
+            ).alias(s)
+            for f, s, dtype in zip(fields, slots, targets)
+        ],
     )
-    bad = is_bad_payload(F.col("_text"), F.col("_json"))
-    columns = []
-    for field in schema.fields:
-        v = F.col("_json").getField(field.name)
-        literal = json_number_literal(F.col("_text"), field.name)
-        value = typed_value(v, field.dataType, literal)
-        if field.name in time_fields and not isinstance(field.dataType, T.TimestampType):
-            if not isinstance(field.dataType, (T.LongType, T.IntegerType)):
-                raise ValueError(f"event-time field {field.name} must be integral epoch millis")
-            value = epoch_millis_to_timestamp(value.cast("bigint"))
-        columns.append(F.when(~bad, value).alias(field.name))
     extra = [F.col("_text").alias(raw_col)] if raw_col else []
-    return staged.select(*keep, *columns, bad.alias(bad_col), *extra)
+    return candidates.select(
+        *keep,
+        *[finish_value(F.col(s), dtype).alias(f.name) for f, s, dtype in zip(fields, slots, targets)],
+        F.col("_bad").alias(bad_col),
+        *extra,
+    )

@@ -11,8 +11,9 @@ from tidemark.functions.decode import (
     as_schema,
     is_bad_payload,
     json_number_literal,
-    parse_variant_fields,
+    parse_once,
     payload_text,
+    spread_small_input,
     utc_date,
 )
 from tidemark.functions.text import is_blank, normalize_label
@@ -78,19 +79,31 @@ EPOCH_MS_RANGE = (946684800000, 4102444800000)
 EPOCH_SECONDS_RANGE = (946684800, 4102444800)
 
 
-def time_encoding(text: Column, field: str = "timeField") -> Column:
-    """How a payload encodes its event time, as one label per record."""
-    parsed = parse_variant_fields(text, as_schema(f"`{field}` STRING"))
-    v = parsed.getField(field)
-    kind = F.schema_of_variant(v)
-    n = F.try_variant_get(v, "$", "bigint")
-    s = F.try_variant_get(v, "$", "string")
-    literal = json_number_literal(text, field)
-    fractional = literal.rlike(r"[.eE]")
-    return (
-        F.when(text.isNull() | (text == F.lit("")), F.lit("no_payload"))
-        .when(is_bad_payload(text, parsed), F.lit("not_object"))
-        .when(v.isNull(), F.lit("missing"))
+def time_encodings(messages: DataFrame, value_col: str = "value", field: str = "timeField") -> DataFrame:
+    """One ``encoding`` label per record: how its payload encodes the event time.
+
+    Staged like payload decoding: one parse per record, then the field's JSON
+    type and value, then the label.
+    """
+    text = payload_text(F.col(value_col))
+    parsed = parse_once(
+        spread_small_input(messages.select(text.alias("_text"))), as_schema(f"`{field}` STRING"), []
+    )
+    v = F.col("_json").getField(field)
+    typed = parsed.select(
+        "_text",
+        is_bad_payload(F.col("_text"), F.col("_json")).alias("_bad"),
+        v.isNull().alias("_missing"),
+        F.schema_of_variant(v).alias("_kind"),
+        F.try_variant_get(v, "$", "bigint").alias("_n"),
+        F.try_variant_get(v, "$", "string").alias("_s"),
+    )
+    kind, n, s = F.col("_kind"), F.col("_n"), F.col("_s")
+    fractional = json_number_literal(F.col("_text"), field).rlike(r"[.eE]")
+    label = (
+        F.when(F.col("_text").isNull() | (F.col("_text") == F.lit("")), F.lit("no_payload"))
+        .when(F.col("_bad"), F.lit("not_object"))
+        .when(F.col("_missing"), F.lit("missing"))
         .when(kind == "VOID", F.lit("json_null"))
         .when(
             kind.isin(*INTEGER_VARIANT_TYPES),
@@ -100,17 +113,20 @@ def time_encoding(text: Column, field: str = "timeField") -> Column:
         )
         .when(kind.startswith("DECIMAL") & ~F.coalesce(fractional, F.lit(True)), F.lit("other_integer"))
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
-        .when(kind == "STRING", F.when(s.rlike(OFFSET_TIME_REGEX), F.lit("iso_text"))
-              .when(s.rlike(r"^[0-9]+$"), F.lit("digit_text"))
-              .otherwise(F.lit("other_text")))
+        .when(
+            kind == "STRING",
+            F.when(s.rlike(OFFSET_TIME_REGEX), F.lit("iso_text"))
+            .when(s.rlike(r"^[0-9]+$"), F.lit("digit_text"))
+            .otherwise(F.lit("other_text")),
+        )
         .otherwise(F.lit("other"))
     )
+    return typed.select(label.alias("encoding"))
 
 
 def time_encoding_audit(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Records per event-time encoding and their share of all records."""
-    labelled = messages.select(time_encoding(payload_text(F.col(value_col))).alias("encoding"))
-    counts = labelled.groupBy("encoding").agg(F.count(F.lit(1)).alias("rows"))
+    counts = time_encodings(messages, value_col).groupBy("encoding").agg(F.count(F.lit(1)).alias("rows"))
     # The window runs over the handful of encoding rows, not over the records.
     total = F.sum("rows").over(Window.partitionBy())
     return counts.select("encoding", "rows", (F.col("rows") / total).alias("share"))
