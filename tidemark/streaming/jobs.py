@@ -39,20 +39,33 @@ SINGLE_OPERATOR_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple
 
 @dataclass(frozen=True)
 class StreamSource:
-    """Where topic records stream from: Kafka, or a folder of record files."""
+    """Where topic records stream from: Kafka, or a folder of record files.
+
+    ``spread`` re-distributes each micro-batch round-robin over that many
+    tasks before decoding, for sources whose batches arrive in few large
+    splits (archive files). With Kafka, prefer its ``minPartitions`` option,
+    which splits offset ranges without a shuffle.
+    """
 
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] | None = None
+    spread: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return stream_messages(spark, self.location, format=self.format, options=self.options)
+        df = stream_messages(spark, self.location, format=self.format, options=self.options)
+        return df.repartition(self.spread) if self.spread else df
+
+
+def _cores() -> int | None:
+    active = SparkSession.getActiveSession()
+    return active.sparkContext.defaultParallelism if active is not None else None
 
 
 def table_as_stream(base_dir: str, table: str = "messages", **options: str) -> StreamSource:
     """Stream an archived table file of ``base_dir`` (one micro-batch unless limited)."""
     opts = {"pathGlobFilter": f"{table}.parquet", **options}
-    return StreamSource(base_dir, "parquet", opts)
+    return StreamSource(base_dir, "parquet", opts, spread=_cores())
 
 
 def folder_as_stream(folder: str, files_per_batch: int | None = None) -> StreamSource:
@@ -60,7 +73,7 @@ def folder_as_stream(folder: str, files_per_batch: int | None = None) -> StreamS
     opts = {"recursiveFileLookup": "true"}
     if files_per_batch:
         opts["maxFilesPerTrigger"] = str(files_per_batch)
-    return StreamSource(folder, "parquet", opts)
+    return StreamSource(folder, "parquet", opts, spread=_cores())
 
 
 def event_stream(spark: SparkSession, spec: JobSpec, source: StreamSource, keep=()) -> DataFrame:
@@ -140,8 +153,13 @@ def run_stream_job(
     *,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    with_crosstab: bool = True,
 ) -> dict:
-    """Run one job description as a stream; returns where its outputs went."""
+    """Run one job description as a stream; returns where its outputs went.
+
+    A job naming two crosstab columns also runs its running crosstab as a
+    second query with its own checkpoint, unless ``with_crosstab`` is off.
+    """
     events = event_stream(spark, spec, source)
     result = watermarked_profile(spark, spec, events)
     keys = output_keys(spec, result.columns)
@@ -154,7 +172,7 @@ def run_stream_job(
     )
     out = {"job": spec.job_name, "target": target, "sink": sink, "schema": result.schema,
            "query": query, "stats": None}
-    if spec.has_crosstab:
+    if spec.has_crosstab and with_crosstab:
         stats_target = f"{base}/{(spec.output_start_stats or 'stats').strip('/')}"
         out["stats"] = run_stream_crosstab(
             spark, spec, source, stats_target, f"{checkpoint}/stats",
