@@ -5,7 +5,8 @@ event time seen in batches 0..k) - delay. An event of batch k is dropped from
 each of its windows whose end <= W_(k-1) and still counts in the others.
 This report recomputes those drops per batch directly from the records, so
 the numbers are exact (the stream's own progress counts dropped partial
-aggregates, not events).
+aggregates, not events). The per-day tables are one row per arrival day, so
+the running maximum is a window over them.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from tidemark.functions.decode import utc_date
 
 
 def late_drop_report(
-    records: DataFrame,
-    events: DataFrame,
+    decoded: DataFrame,
     *,
     delay_seconds: int = 1800,
     duration_seconds: int = 12 * 3600,
@@ -28,45 +28,48 @@ def late_drop_report(
 ) -> DataFrame:
     """Per arrival day: events, dropped (event, window) pairs, fully dropped events, W_k.
 
-    ``records`` decides which days exist as batches (any record counts);
-    ``events`` holds the decodable, timed events with their arrival time.
-    The per-day table is tiny (one row per day), so its running maximum is
-    a window over it and it is joined back to the events by day.
+    ``decoded`` holds every record (bad or untimed ones included, so that a
+    day with records but no events is still a batch). An event's windows are
+    fixed by its last window end, so the records are folded once into counts
+    per (arrival day, last window end) -- a map-side combined aggregate --
+    and the watermark arithmetic runs on that small table only.
     """
     if duration_seconds % slide_seconds:
         raise ValueError("the slide must divide the window length")
     fan_out = duration_seconds // slide_seconds
-    days = records.select(utc_date(F.col(arrival_col)).alias("day")).distinct()
-    timed = events.select(utc_date(F.col(arrival_col)).alias("day"), F.col(time_col).alias("t"))
-    per_day = timed.groupBy("day").agg(F.count(F.lit(1)).alias("events"), F.max("t").alias("_max"))
-    order = Window.orderBy("day")
-    batches = (
-        days.join(per_day, "day", "left")
-        .select(
-            "day",
-            F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
-            (F.max("_max").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-             - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
-        )
-        .withColumn("_previous", F.lag("watermark").over(order))
-    )
     slide_us = slide_seconds * 1_000_000
-    last_end = (F.floor(F.unix_micros("t") / F.lit(slide_us)) * F.lit(slide_us)
-                + F.lit(duration_seconds * 1_000_000))
-    prev_us = F.unix_micros("_previous")
+    is_event = ~F.col("bad") & F.col(time_col).isNotNull()
+    last_end = F.floor(F.unix_micros(time_col) / F.lit(slide_us)) * F.lit(slide_us) + F.lit(
+        duration_seconds * 1_000_000
+    )
+    folded = decoded.groupBy(
+        utc_date(F.col(arrival_col)).alias("day"), F.when(is_event, last_end).alias("_last_end")
+    ).agg(
+        F.sum(F.when(is_event, 1).otherwise(0)).cast("bigint").alias("_n"),
+        F.max(F.when(is_event, F.col(time_col))).alias("_max"),
+    )
+    # Running maxima over arrival days: through the current day gives W_k,
+    # through the day before gives W_(k-1) (days without records are no
+    # batches and change nothing). The folded table has one row per day and
+    # last window end, so one ordered window over it is small.
+    by_day = Window.orderBy(F.unix_date("day"))
+    seen = F.max("_max").over(by_day.rangeBetween(Window.unboundedPreceding, 0))
+    seen_before = F.max("_max").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    marked = folded.select(
+        "day", "_last_end", "_n",
+        (seen - delay).alias("watermark"),
+        F.unix_micros(seen_before - delay).alias("_previous"),
+    )
+    prev = F.col("_previous")
     dropped = sum(
-        F.when(prev_us.isNotNull() & (last_end - F.lit(k * slide_us) <= prev_us), 1).otherwise(0)
+        F.when(prev.isNotNull() & (F.col("_last_end") - F.lit(k * slide_us) <= prev), 1).otherwise(0)
         for k in range(fan_out)
     )
-    judged = timed.join(batches.select("day", "_previous"), "day").select("day", dropped.alias("_d"))
-    drops = judged.groupBy("day").agg(
-        F.sum("_d").cast("bigint").alias("dropped_memberships"),
-        F.sum(F.when(F.col("_d") == fan_out, 1).otherwise(0)).cast("bigint").alias("fully_dropped"),
-    )
-    return batches.join(drops, "day", "left").select(
-        "day",
-        "events",
-        F.coalesce("dropped_memberships", F.lit(0)).cast("bigint").alias("dropped_memberships"),
-        F.coalesce("fully_dropped", F.lit(0)).cast("bigint").alias("fully_dropped"),
-        "watermark",
+    per_row = marked.select("day", "_n", "watermark", F.when(F.col("_last_end").isNotNull(), dropped).alias("_d"))
+    return per_row.groupBy("day").agg(
+        F.sum("_n").cast("bigint").alias("events"),
+        F.coalesce(F.sum(F.col("_n") * F.col("_d")), F.lit(0)).cast("bigint").alias("dropped_memberships"),
+        F.coalesce(F.sum(F.when(F.col("_d") == fan_out, F.col("_n"))), F.lit(0)).cast("bigint").alias("fully_dropped"),
+        F.max("watermark").alias("watermark"),
     )

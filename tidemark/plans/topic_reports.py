@@ -48,15 +48,17 @@ def decoded_messages(spark: SparkSession, base_dir: str, keep=ENVELOPE) -> DataF
 def write_events_tables(decoded_with_raw: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Land decoded events, and bad records with their raw payload apart.
 
-    The decoded rows are written once; the quarantine is read back from the
-    written events table, so payloads are parsed a single time.
+    The decoded rows are kept (memory, spilling to disk) for the two writes,
+    so payloads are parsed once; a lost executor's blocks are recomputed.
     """
-    decoded_with_raw.write.mode("overwrite").parquet(events_path + "_staged")
-    staged = decoded_with_raw.sparkSession.read.parquet(events_path + "_staged")
-    staged.drop("raw_value").write.mode("overwrite").parquet(events_path)
-    staged.where(F.col("bad")).select(*ENVELOPE, "raw_value").write.mode("overwrite").parquet(
-        quarantine_path
-    )
+    decoded_with_raw.persist()
+    try:
+        decoded_with_raw.drop("raw_value").write.mode("overwrite").parquet(events_path)
+        decoded_with_raw.where(F.col("bad")).select(*ENVELOPE, "raw_value").write.mode(
+            "overwrite"
+        ).parquet(quarantine_path)
+    finally:
+        decoded_with_raw.unpersist()
 
 
 def messages_to_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,10 +273,8 @@ def late_drop_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day: events, window memberships dropped as late, fully dropped events."""
     from tidemark.operators.lateness import late_drop_report as report
 
-    records = messages(spark, base_dir)
-    decoded = decode_payloads(records, EVENT_SCHEMA_DDL, keep=("timestamp",))
-    events = decoded.where(~F.col("bad") & F.col("timeField").isNotNull())
-    return report(records, events)
+    decoded = decode_payloads(messages(spark, base_dir), EVENT_SCHEMA_DDL, keep=("timestamp",))
+    return report(decoded)
 
 
 LATE_DROP_REPORT_SQL = DECODED_MESSAGES_CTE + """, days AS (
