@@ -65,6 +65,14 @@ def test_output_modes(spark, mode, want):
     assert got == want
 
 
+def test_rocksdb_state_store_gives_the_same_rows(spark):
+    work = run_folder(spark, "fixture-rocksdb")
+    write_batches(spark, f"{work}/topic", BATCHES)
+    source = folder_as_stream(f"{work}/topic", files_per_batch=1)
+    got = reports.window_counts_from_source(spark, source, f"{work}/job", "append", state_store="rocksdb")
+    assert counts(got) == APPEND
+
+
 def test_restart_emits_each_window_once(spark):
     work = run_folder(spark, "fixture-restart")
     source = folder_as_stream(f"{work}/topic", files_per_batch=1)

@@ -194,6 +194,10 @@ WITH m0 AS (
 
 DECODED_MESSAGES_CTE = decoded_cte()
 
+FLATTEN_STRUCT_SQL = DECODED_MESSAGES_CTE + """
+SELECT id, timeField, amount, country, bad FROM decoded
+"""
+
 MESSAGES_TO_EVENTS_SQL = DECODED_MESSAGES_CTE + """
 SELECT "partition", "offset", "timestamp", id, timeField, amount, country, bad FROM decoded
 """

@@ -153,12 +153,16 @@ def run_stream_job(
     *,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    state_store: str | None = None,
     with_crosstab: bool = True,
 ) -> dict:
     """Run one job description as a stream; returns where its outputs went.
 
     A job naming two crosstab columns also runs its running crosstab as a
     second query with its own checkpoint, unless ``with_crosstab`` is off.
+    ``state_store="rocksdb"`` keeps window state in RocksDB on local disk
+    instead of executor memory, for jobs whose state outgrows the heap
+    (fine-grained keys, long windows, running crosstabs).
     """
     events = event_stream(spark, spec, source)
     result = watermarked_profile(spark, spec, events)
@@ -168,7 +172,8 @@ def run_stream_job(
     target = f"{base}/{(spec.output_start or 'metrics').strip('/')}"
     writer, sink = metrics_sink(spec, result, target, f"{checkpoint}/metrics", keys)
     query = run_until_caught_up(
-        writer, trigger=trigger, state_partitions=state_partitions, single_operator=True, spark=spark
+        writer, trigger=trigger, state_partitions=state_partitions, state_store=state_store,
+        single_operator=True, spark=spark,
     )
     out = {"job": spec.job_name, "target": target, "sink": sink, "schema": result.schema,
            "query": query, "stats": None}
@@ -176,7 +181,7 @@ def run_stream_job(
         stats_target = f"{base}/{(spec.output_start_stats or 'stats').strip('/')}"
         out["stats"] = run_stream_crosstab(
             spark, spec, source, stats_target, f"{checkpoint}/stats",
-            trigger=trigger, state_partitions=state_partitions,
+            trigger=trigger, state_partitions=state_partitions, state_store=state_store,
         )
     return out
 
@@ -205,6 +210,7 @@ def run_stream_crosstab(
     *,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> SnapshotTable:
     """Running crosstab of the job's two columns in long form, complete mode.
 
@@ -222,7 +228,8 @@ def run_stream_crosstab(
         .foreachBatch(table.write_batch)
     )
     run_until_caught_up(
-        writer, trigger=trigger, state_partitions=state_partitions, single_operator=True, spark=spark
+        writer, trigger=trigger, state_partitions=state_partitions, state_store=state_store,
+        single_operator=True, spark=spark,
     )
     return table
 
