@@ -84,3 +84,20 @@ def test_job_runs_match_reference_sql(spark, sf001):
     compare_with_sql(job_runs.daily_profile_job(spark, sf001), job_runs.DAILY_PROFILE_JOB_SQL, sf001)
     compare_with_sql(job_runs.by_activity_job(spark, sf001), job_runs.BY_ACTIVITY_JOB_SQL, sf001)
     compare_with_sql(job_runs.hourly_amounts_job(spark, sf001), job_runs.HOURLY_AMOUNTS_JOB_SQL, sf001)
+
+
+def test_delay_sweep_agrees_with_late_drop_report(spark, sf001):
+    """The 30-minute row of the sweep equals the daily report's totals."""
+    sweep = {r.delay_minutes: r for r in topic_reports.watermark_delay_sweep(spark, sf001).collect()}
+    daily = topic_reports.late_drop_report(spark, sf001).agg(
+        F.sum("events").alias("e"), F.sum("dropped_memberships").alias("m"), F.sum("fully_dropped").alias("f")
+    ).first()
+    assert (sweep[30].events, sweep[30].dropped_memberships, sweep[30].fully_dropped) == (daily.e, daily.m, daily.f)
+    drops = [sweep[d].dropped_memberships for d in sorted(sweep)]
+    assert drops == sorted(drops, reverse=True)
+
+
+def test_partition_skew_report(spark, sf001):
+    compare_with_sql(
+        topic_reports.partition_skew_report(spark, sf001), topic_reports.PARTITION_SKEW_REPORT_SQL, sf001
+    )

@@ -73,3 +73,69 @@ def late_drop_report(
         F.coalesce(F.sum(F.when(F.col("_d") == fan_out, F.col("_n"))), F.lit(0)).cast("bigint").alias("fully_dropped"),
         F.max("watermark").alias("watermark"),
     )
+
+
+# Candidate watermark delays, in minutes, compared by the delay sweep.
+SWEEP_DELAYS_MINUTES = (10, 30, 60, 120, 360)
+
+
+def watermark_delay_sweep(
+    decoded: DataFrame,
+    *,
+    delays_minutes=SWEEP_DELAYS_MINUTES,
+    duration_seconds: int = 12 * 3600,
+    slide_seconds: int = 4 * 3600,
+    arrival_col: str = "timestamp",
+    time_col: str = "timeField",
+) -> DataFrame:
+    """For each candidate delay: events, dropped window memberships, fully dropped events.
+
+    The records are folded once into (arrival day, last window end) counts;
+    every delay is then one more column over that small table, unpivoted
+    into one row per delay at the end.
+    """
+    if duration_seconds % slide_seconds:
+        raise ValueError("the slide must divide the window length")
+    fan_out = duration_seconds // slide_seconds
+    slide_us = slide_seconds * 1_000_000
+    is_event = ~F.col("bad") & F.col(time_col).isNotNull()
+    last_end = F.floor(F.unix_micros(time_col) / F.lit(slide_us)) * F.lit(slide_us) + F.lit(
+        duration_seconds * 1_000_000
+    )
+    folded = decoded.groupBy(
+        utc_date(F.col(arrival_col)).alias("day"), F.when(is_event, last_end).alias("_last_end")
+    ).agg(
+        F.sum(F.when(is_event, 1).otherwise(0)).cast("bigint").alias("_n"),
+        F.max(F.when(is_event, F.unix_micros(time_col))).alias("_max"),
+    )
+    by_day = Window.orderBy(F.unix_date("day"))
+    seen_before = F.max("_max").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    marked = folded.select("_last_end", "_n", seen_before.alias("_seen"))
+    per_delay = []
+    for minutes in delays_minutes:
+        prev = F.col("_seen") - F.lit(minutes * 60_000_000)
+        d = sum(
+            F.when(F.col("_seen").isNotNull() & (F.col("_last_end") - F.lit(k * slide_us) <= prev), 1)
+            .otherwise(0)
+            for k in range(fan_out)
+        )
+        d = F.when(F.col("_last_end").isNotNull(), d).otherwise(0)
+        per_delay += [
+            F.sum(F.col("_n") * d).cast("bigint").alias(f"m{minutes}"),
+            F.sum(F.when(d == fan_out, F.col("_n")).otherwise(0)).cast("bigint").alias(f"f{minutes}"),
+        ]
+    totals = marked.agg(F.sum("_n").cast("bigint").alias("events"), *per_delay)
+    pairs = ", ".join(f"{m}, m{m}, f{m}" for m in delays_minutes)
+    stacked = totals.selectExpr(
+        "events",
+        f"stack({len(delays_minutes)}, {pairs}) AS (delay_minutes, dropped_memberships, fully_dropped)",
+    )
+    return stacked.select(
+        F.col("delay_minutes").cast("int"),
+        "events",
+        F.coalesce("dropped_memberships", F.lit(0)).cast("bigint").alias("dropped_memberships"),
+        F.coalesce("fully_dropped", F.lit(0)).cast("bigint").alias("fully_dropped"),
+        (F.col("dropped_memberships") / F.nullif(F.col("events") * F.lit(fan_out), F.lit(0))).alias(
+            "dropped_share"
+        ),
+    )

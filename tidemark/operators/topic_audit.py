@@ -112,3 +112,38 @@ def event_lag_profile(decoded: DataFrame, late_seconds: int = 1800) -> DataFrame
         F.col("_q")[0].alias("p50_lag_seconds"),
         F.col("_q")[1].alias("p99_lag_seconds"),
     )
+
+
+def partition_skew_report(decoded: DataFrame) -> DataFrame:
+    """Per topic partition: share of all records, distinct keys and the hottest key.
+
+    Records are counted per (partition, key) first -- map-side combined, so a
+    hot key costs one row per task -- and the hottest key per partition is a
+    ``max`` over (records, key) structs, another partial aggregate. Ties go to
+    the larger key text.
+    """
+    keyed = decoded.select(
+        "topic", "partition", F.col("key").cast("string").alias("_key"),
+        (~F.col("bad")).cast("int").alias("_event"),
+    )
+    per_key = keyed.groupBy("topic", "partition", "_key").agg(
+        F.count(F.lit(1)).alias("_records"), F.sum("_event").cast("bigint").alias("_events")
+    )
+    per_partition = per_key.groupBy("topic", "partition").agg(
+        F.sum("_records").cast("bigint").alias("records"),
+        F.sum("_events").cast("bigint").alias("events"),
+        F.count("_key").alias("keys"),
+        F.max(F.when(F.col("_key").isNotNull(), F.struct("_records", "_key"))).alias("_top"),
+    )
+    total = F.sum("records").over(Window.partitionBy())
+    return per_partition.select(
+        "topic",
+        "partition",
+        "records",
+        "events",
+        (F.col("records") / total).alias("record_share"),
+        "keys",
+        F.col("_top._key").alias("top_key"),
+        F.col("_top._records").alias("top_key_records"),
+        (F.col("_top._records") / F.col("records")).alias("top_key_share"),
+    )

@@ -193,7 +193,11 @@ def validate_job_specs(job_specs: DataFrame) -> DataFrame:
         return F.expr(f"unix_micros(timestamp'1970-01-01 00:00:00Z' + try_cast({col} as interval))")
 
     month_re = r"(?i)\b(month|months|year|years|mon|mons)\b"
-    months = F.col("window_duration").rlike(month_re) | F.col("slide_duration").rlike(month_re)
+    months = (
+        F.col("window_duration").rlike(month_re)
+        | F.col("slide_duration").rlike(month_re)
+        | F.col("watermark_duration").rlike(month_re)
+    )
     slide_exceeds = micros("slide_duration") > micros("window_duration")
     select_ok = F.array_union(
         F.array(F.lit("*"), F.lit("window"), F.lit("window.start"), F.lit("window.end")),

@@ -155,11 +155,18 @@ def batch_profile_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
-def decoded_cte(source: str = "messages") -> str:
-    """Records of ``source`` decoded with the event model: JSON types decide every field."""
+def decoded_cte(source: str = "messages", extra: dict[str, str] | None = None) -> str:
+    """Records of ``source`` decoded with the event model: JSON types decide every field.
+
+    ``extra`` maps further column names to envelope expressions carried along,
+    e.g. ``{"k": "decode(key)"}``.
+    """
+    extra = extra or {}
+    extra_exprs = "".join(f"{expr} AS {name}, " for name, expr in extra.items())
+    extra_names = "".join(f"{name}, " for name in extra)
     return """
 WITH m0 AS (
-  SELECT topic, "partition", "offset", "timestamp", decode(value) AS txt FROM """ + source + """
+  SELECT topic, "partition", "offset", "timestamp", """ + extra_exprs + """decode(value) AS txt FROM """ + source + """
 ), m1 AS (
   SELECT *, CASE WHEN txt IS NULL OR txt = '' THEN true
                  WHEN NOT json_valid(txt) THEN true
@@ -177,7 +184,7 @@ WITH m0 AS (
     CASE WHEN t_time IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(txt ->> '$.timeField' AS BIGINT) END AS ms
   FROM m2
 ), decoded AS (
-  SELECT topic, "partition", "offset", "timestamp",
+  SELECT topic, "partition", "offset", "timestamp", """ + extra_names + """
     CASE WHEN t_id = 'VARCHAR' THEN txt ->> '$.id'
          WHEN t_id IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN txt ->> '$.id' END AS id,
     CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999
@@ -281,6 +288,36 @@ def late_drop_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report(decoded)
 
 
+def watermark_delay_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many window memberships each candidate watermark delay would drop (daily batches)."""
+    from tidemark.operators.lateness import watermark_delay_sweep as sweep
+
+    decoded = decode_payloads(messages(spark, base_dir), EVENT_SCHEMA_DDL, keep=("timestamp",))
+    return sweep(decoded)
+
+
+def partition_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, events and the hottest account key per topic partition."""
+    decoded = decode_payloads(messages(spark, base_dir), EVENT_SCHEMA_DDL, keep=("topic", "partition", "key"))
+    return topic_audit.partition_skew_report(decoded)
+
+
+PARTITION_SKEW_REPORT_SQL = decoded_cte(extra={"k": "decode(key)"}) + """, pk AS (
+  SELECT topic, "partition", k, count(*) AS n, count(*) FILTER (WHERE NOT bad) AS e
+  FROM decoded GROUP BY ALL
+), top AS (
+  SELECT topic, "partition", k, n,
+         row_number() OVER (PARTITION BY topic, "partition" ORDER BY n DESC, k DESC) AS rn
+  FROM pk WHERE k IS NOT NULL
+), p AS (
+  SELECT topic, "partition", sum(n) AS records, sum(e) AS events, count(k) AS keys FROM pk GROUP BY ALL
+)
+SELECT p.topic, p."partition", CAST(p.records AS BIGINT) AS records, CAST(p.events AS BIGINT) AS events,
+       p.records / sum(p.records) OVER () AS record_share, p.keys,
+       top.k AS top_key, top.n AS top_key_records, top.n / p.records AS top_key_share
+FROM p LEFT JOIN top ON top.topic = p.topic AND top."partition" = p."partition" AND top.rn = 1
+"""
+
 LATE_DROP_REPORT_SQL = DECODED_MESSAGES_CTE + """, days AS (
   SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM messages
 ), ev AS (
