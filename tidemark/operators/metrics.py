@@ -178,12 +178,19 @@ def pane_profile(
     """Rows, amount sum and exact distinct ids over heavily overlapping windows.
 
     A window of ``duration`` sliding every ``slide`` is the union of
-    ``duration / slide`` consecutive panes of one slide each. Events are first
-    folded per (pane, group, id) -- a map-side combined aggregate that also
-    collapses a hot id to one row per pane and task -- and only those partial
-    rows are copied into the windows covering their pane. Sums and counts add
-    up across panes; the distinct count stays exact because an id is counted
-    once per window however many panes it appears in.
+    ``duration / slide`` consecutive panes of one slide each. The plan:
+
+    1. fold events per (pane, group, id) -- map-side combined, so a hot id
+       costs one row per pane and task before the first shuffle;
+    2. hash those pane rows by (group, id), so all panes of one id meet in
+       one task; copy each into the windows covering its pane and fold per
+       (window, group, id) right there -- no shuffle, and an id seen in many
+       panes of a window collapses to one row;
+    3. fold per (window, group): rows and sums add up, and each remaining
+       row is one distinct id.
+
+    Only pane-level rows cross the network, instead of one partial row per
+    event copy and window.
     """
     if duration_hours % slide_hours:
         raise ValueError("pane profiles need a slide that divides the window length")
@@ -197,17 +204,20 @@ def pane_profile(
             F.count(F.lit(1)).alias("_rows"),
             F.sum(F.col(amount_col).cast("double")).alias("_sum"),
         )
+        .repartition(*group_cols, id_col)
     )
-    offsets = panes.select(
+    copies = panes.select(
         "_pane", *group_cols, id_col, "_rows", "_sum",
         F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))).alias("_k"),
     )
     start_us = (F.col("_pane") - F.col("_k")) * F.lit(slide_us)
-    windows = offsets.select(start_us.alias("_start_us"), *group_cols, id_col, "_rows", "_sum")
-    agg = windows.groupBy("_start_us", *group_cols).agg(
+    per_id = copies.groupBy(start_us.alias("_start_us"), *group_cols, id_col).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum")
+    )
+    agg = per_id.groupBy("_start_us", *group_cols).agg(
         F.sum("_rows").alias("rows"),
         F.sum("_sum").alias("sum_amount"),
-        F.count_distinct(F.col(id_col)).alias("distinct_ids"),
+        F.count(F.col(id_col)).alias("distinct_ids"),
     )
     return agg.select(
         F.timestamp_micros(F.col("_start_us")).alias("window_start"),
