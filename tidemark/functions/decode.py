@@ -94,11 +94,6 @@ def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def typed_value(v: Column, dtype: T.DataType, literal: Column | None = None) -> Column:
-    """Convert one VARIANT field to ``dtype`` with strict JSON typing rules."""
-    return finish_value(typed_candidate(v, variant_kind(v), dtype, literal), dtype)
-
-
 def typed_candidate(v: Column, kind: Column, dtype: T.DataType, literal: Column | None = None) -> Column:
     """The field's value in ``dtype`` when its JSON type fits, else null.
 

@@ -30,6 +30,7 @@ def approx_distinct(col: str, alias: str, rsd: float = DEFAULT_RSD) -> Column:
 
 
 def exact_distinct(col: str, alias: str) -> Column:
+    """Exact distinct non-null values (a distinct aggregate: batch only)."""
     return F.count_distinct(F.col(col)).alias(alias)
 
 

@@ -11,7 +11,7 @@ pass before any job starts and lists every problem found per job.
 from __future__ import annotations
 
 import contextlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Iterator
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -45,7 +45,6 @@ class JobSpec:
     cross_tab_1: str | None = None
     cross_tab_2: str | None = None
     select_fields: tuple[str, ...] = ("*",)
-    options: dict = field(default_factory=dict, compare=False, hash=False)
 
     @classmethod
     def from_row(cls, row: Row | dict) -> "JobSpec":
@@ -53,7 +52,7 @@ class JobSpec:
         lists = ("group_by_key_fields", "group_by_fields", "aggregations", "select_fields")
         kwargs = {}
         for name in cls.__dataclass_fields__:
-            if name == "options" or name not in d:
+            if name not in d:
                 continue
             value = d[name]
             if name in lists:

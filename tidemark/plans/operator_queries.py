@@ -17,6 +17,7 @@ from tidemark.functions.decode import (
     epoch_millis_to_timestamp,
     payload_text,
 )
+from tidemark.operators import metrics
 from tidemark.operators.metrics import amount_stat_parts, finish_amount_stats
 from tidemark.operators.windows import event_window, flatten_window, select_fields, window_aggregate
 from tidemark.plans.event_reports import SHIPPED_JOB, model_events
@@ -125,7 +126,7 @@ def window_group_by(spark: SparkSession, base_dir: str) -> DataFrame:
 def count_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-null ids per 12h/4h window and country."""
     return window_aggregate(
-        model_events(spark, base_dir), [F.count("id").alias("count")],
+        model_events(spark, base_dir), [metrics.count_ids("id")],
         time_col="timeField", duration="12 hours", slide="4 hours", fields=("country",),
     )
 
@@ -143,7 +144,7 @@ def duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids, distinct ids and duplicated ids (ids - distinct ids) per window and country."""
     events = model_events(spark, base_dir)
     agg = events.groupBy(event_window("timeField", "12 hours", "4 hours").alias("window"), "country").agg(
-        F.count("id").alias("ids"), F.count_distinct("id").alias("distinct_ids")
+        metrics.count_ids("id", "ids"), metrics.exact_distinct("id", "distinct_ids")
     )
     return flatten_window(agg.withColumn("duplicate_ids", F.col("ids") - F.col("distinct_ids")))
 

@@ -29,11 +29,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Archived topic records as a bounded table."""
-    return spark.read.parquet(path)
-
-
 def stream_messages(
     spark: SparkSession,
     source: str | None = None,

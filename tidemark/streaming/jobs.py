@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.jobs import decode_for_job, profile
+from tidemark.operators.pivots import crosstab_long
 from tidemark.plans.jobspec import JobSpec, sql_conf
 from tidemark.sources.topic import stream_messages
 from tidemark.streaming.sinks import DocumentSink, SnapshotTable
@@ -220,7 +221,7 @@ def run_stream_crosstab(
     """
     events = event_stream(spark, spec, source)
     a, b = _resolve(events, spec.cross_tab_1), _resolve(events, spec.cross_tab_2)
-    pairs = events.groupBy(a, b).agg(F.count(F.lit(1)).alias("count"))
+    pairs = crosstab_long(events, a, b)
     table = SnapshotTable(target, mode="complete")
     writer = (
         pairs.writeStream.outputMode("complete")
