@@ -101,3 +101,21 @@ def test_update_sink_replay_is_idempotent(spark):
     assert {(r.k, r.v) for r in once} == {(1, 10), (2, 21), (None, 5)}
     table.write_batch(spark.createDataFrame([(None, 6)], "k INT, v INT"), 2)
     assert {(r.k, r.v) for r in table.read(spark).collect()} == {(1, 10), (2, 21), (None, 6)}
+
+
+def test_continuous_trigger_returns_a_running_query(spark):
+    work = run_folder(spark, "fixture-continuous")
+    write_batches(spark, f"{work}/topic", BATCHES[:2])
+    source = folder_as_stream(f"{work}/topic")
+    from tidemark.streaming.jobs import run_stream_job
+
+    run = run_stream_job(spark, reports.window_counts_job("append"), source, f"{work}/job",
+                         trigger={"processingTime": "1 second"})
+    query = run["query"]
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        got = counts(reports.read_metrics(spark, run))
+        assert got == {k: APPEND[k] for k in ("01-01 16:00", "01-01 20:00", "01-02 00:00")}
+    finally:
+        query.stop()

@@ -103,7 +103,11 @@ def run_until_caught_up(
     single_operator: bool = False,
     spark: SparkSession | None = None,
 ) -> StreamingQuery:
-    """Start a query, wait for it and re-raise its failure, if any.
+    """Start a query; with the default trigger, wait until it has caught up.
+
+    The default ``availableNow`` trigger processes what the source holds and
+    stops; the call waits and re-raises a failure. Any other ``trigger``
+    (``processingTime``) starts a continuous query and returns its handle at once.
 
     ``state_partitions`` fixes the shuffle (and state store) partition count at
     the query's first start; a checkpoint keeps it afterwards.
@@ -115,12 +119,15 @@ def run_until_caught_up(
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     if state_store == "rocksdb":
         settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    bounded = trigger is None or trigger.get("availableNow", False)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if settings and spark is not None:
         with sql_conf(spark, settings):
             query = writer.start()
     else:
         query = writer.start()
+    if not bounded:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -177,10 +184,10 @@ def run_stream_job(
         single_operator=True, spark=spark,
     )
     out = {"job": spec.job_name, "target": target, "sink": sink, "schema": result.schema,
-           "query": query, "stats": None}
+           "query": query, "stats": None, "stats_query": None}
     if spec.has_crosstab and with_crosstab:
         stats_target = f"{base}/{(spec.output_start_stats or 'stats').strip('/')}"
-        out["stats"] = run_stream_crosstab(
+        out["stats"], out["stats_query"] = run_stream_crosstab(
             spark, spec, source, stats_target, f"{checkpoint}/stats",
             trigger=trigger, state_partitions=state_partitions, state_store=state_store,
         )
@@ -212,7 +219,7 @@ def run_stream_crosstab(
     trigger: dict | None = None,
     state_partitions: int | None = None,
     state_store: str | None = None,
-) -> SnapshotTable:
+) -> tuple[SnapshotTable, StreamingQuery]:
     """Running crosstab of the job's two columns in long form, complete mode.
 
     A wide crosstab's columns depend on the data and cannot be streaming
@@ -228,11 +235,11 @@ def run_stream_crosstab(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(table.write_batch)
     )
-    run_until_caught_up(
+    query = run_until_caught_up(
         writer, trigger=trigger, state_partitions=state_partitions, state_store=state_store,
         single_operator=True, spark=spark,
     )
-    return table
+    return table, query
 
 
 def _resolve(df: DataFrame, name: str) -> str:
