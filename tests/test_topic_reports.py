@@ -18,6 +18,7 @@ CASES = [
     (tr.time_encoding_audit, tr.TIME_ENCODING_AUDIT_SQL),
     (tr.decode_offset_date, tr.DECODE_OFFSET_DATE_SQL),
     (tr.parse_json_schema, tr.PARSE_JSON_SCHEMA_SQL),
+    (tr.country_canonical_profile, tr.COUNTRY_CANONICAL_PROFILE_SQL),
 ]
 
 
@@ -42,3 +43,11 @@ def test_offset_gaps_small_blocks_agree(spark, sf001):
     b = offset_gaps(m, block=7).collect()
     assert sorted(a) == sorted(b)
     assert len(a) > 0
+
+
+def test_canonical_profile_merges_spellings(spark, sf001):
+    """Merging spellings keeps every event: row totals equal the raw profile's."""
+    raw = tr.batch_profile_messages(spark, sf001)
+    merged = tr.country_canonical_profile(spark, sf001)
+    assert merged.count() <= raw.count()
+    assert merged.agg(F.sum("rows")).first()[0] == raw.agg(F.sum("rows")).first()[0]

@@ -288,6 +288,20 @@ def late_drop_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report(decoded)
 
 
+def country_canonical_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 12h/4h window profile with country spellings merged by their normalised form.
+
+    Producers send the same country in several spellings (case, surrounding
+    spaces); grouping by the trimmed, upper-cased text joins those split
+    groups. Null countries stay one group of their own.
+    """
+    from tidemark.functions.text import normalize_label
+
+    decoded = decoded_messages(spark, base_dir, keep=()).where(~F.col("bad"))
+    merged = decoded.withColumn("country", normalize_label(F.col("country")))
+    return metrics.window_amount_profile(merged)
+
+
 def watermark_delay_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many window memberships each candidate watermark delay would drop (daily batches)."""
     from tidemark.operators.lateness import watermark_delay_sweep as sweep
@@ -318,6 +332,25 @@ SELECT p.topic, p."partition", CAST(p.records AS BIGINT) AS records, CAST(p.even
 FROM p LEFT JOIN top ON top.topic = p.topic AND top."partition" = p."partition" AND top.rn = 1
 """
 
+COUNTRY_CANONICAL_PROFILE_SQL = DECODED_MESSAGES_CTE + """, e AS (
+  SELECT id, timeField, amount, upper(trim(country, ' ' || chr(9) || chr(10) || chr(13))) AS country,
+         epoch_ms(timeField) AS ems
+  FROM decoded WHERE NOT bad AND timeField IS NOT NULL
+), w AS (
+  SELECT e.*, (CAST(floor(ems / 14400000) AS BIGINT) - k) * 14400000 AS ws FROM e, range(3) r(k)
+)
+SELECT to_timestamp(ws / 1000) AS window_start,
+       to_timestamp((ws + 43200000) / 1000) AS window_end,
+       country,
+       count(*) AS rows, count(id) AS ids, count(DISTINCT id) AS distinct_ids,
+       count(id) - count(DISTINCT id) AS duplicate_ids,
+       min(amount) AS min_amount, max(amount) AS max_amount,
+       sum(CAST(amount AS DOUBLE)) AS sum_amount,
+       sum(CAST(amount AS DOUBLE)) / nullif(count(amount), 0) AS avg_amount,
+       count(DISTINCT amount) AS distinct_amounts
+FROM w GROUP BY ws, country
+"""
+
 LATE_DROP_REPORT_SQL = DECODED_MESSAGES_CTE + """, days AS (
   SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM messages
 ), ev AS (
