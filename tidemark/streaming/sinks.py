@@ -101,20 +101,6 @@ def document_id(job_name: Column, window: Column, keys: Sequence[Column]) -> Col
     return F.sha2(F.to_json(ident, {"ignoreNullFields": "false"}), 256)
 
 
-def metric_documents(metrics: DataFrame, job_name: str, key_cols: Sequence[str]) -> DataFrame:
-    """``doc_id``, ``job_name`` and the document JSON (nulls kept) of each metrics row."""
-    doc = F.to_json(
-        F.struct(*[F.col(c) for c in metrics.columns]),
-        {"ignoreNullFields": "false", "timestampFormat": DOC_TIME_FORMAT},
-    )
-    return metrics.select(
-        document_id(F.lit(job_name), F.col("window"), [F.col(k) for k in key_cols]).alias("doc_id"),
-        F.lit(job_name).alias("job_name"),
-        *metrics.columns,
-        doc.alias("doc"),
-    )
-
-
 class DocumentSink:
     """Metric documents as JSON lines, one folder per batch id (replays overwrite)."""
 
@@ -124,12 +110,13 @@ class DocumentSink:
         self.key_cols = list(key_cols)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        docs = metric_documents(batch, self.job_name, self.key_cols)
+        """One JSON line per metrics row: ``doc_id``, ``job_name``, then every column (nulls kept)."""
+        doc_id = document_id(F.lit(self.job_name), F.col("window"), [F.col(k) for k in self.key_cols])
         line = F.to_json(
-            F.struct("doc_id", "job_name", *batch.columns),
+            F.struct(doc_id.alias("doc_id"), F.lit(self.job_name).alias("job_name"), *batch.columns),
             {"ignoreNullFields": "false", "timestampFormat": DOC_TIME_FORMAT},
         )
-        docs.select(line.alias("value")).write.mode("overwrite").text(
+        batch.select(line.alias("value")).write.mode("overwrite").text(
             f"{self.root}/{SNAPSHOT_PREFIX}{batch_id}"
         )
 
