@@ -64,11 +64,27 @@ def _cores() -> int | None:
 
 
 def table_as_stream(base_dir: str, table: str = "messages", **options: str) -> StreamSource:
-    """Stream an archived table file of ``base_dir`` (one micro-batch unless limited)."""
+    """Stream the archived table ``<base_dir>/<table>.parquet`` (one micro-batch unless limited).
+
+    The table may be a single Parquet file or a folder of part files.
+    """
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    if _is_folder(path):
+        return StreamSource(path, "parquet", dict(options), spread=_cores())
     opts = {"pathGlobFilter": f"{table}.parquet", **options}
     return StreamSource(base_dir, "parquet", opts, spread=_cores())
 
 
+def _is_folder(path: str) -> bool:
+    active = SparkSession.getActiveSession()
+    if active is None:
+        return False
+    jvm = active.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(active.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def folder_as_stream(folder: str, files_per_batch: int | None = None) -> StreamSource:
     """Stream a folder that receives record files; optionally one file per batch."""
     opts = {"recursiveFileLookup": "true"}

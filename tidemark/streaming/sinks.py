@@ -121,8 +121,10 @@ class DocumentSink:
         )
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All documents written so far, parsed with the metrics schema."""
+        """All documents written so far, parsed with the metrics schema (none: empty)."""
         full = f"doc_id STRING, job_name STRING, {schema}"
+        if not finished_snapshots(spark, self.root):
+            return spark.createDataFrame([], full)
         return (
             spark.read.schema(full)
             .option("timestampFormat", DOC_TIME_FORMAT)
