@@ -150,22 +150,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a bounded input that arrives in fewer partitions than there are cores.
-
-    Decoding is CPU bound and runs before the first shuffle, so a single
-    large file split would leave most cores idle. Inputs already split at
-    least as finely as the cluster's parallelism (every large input) are
-    left as they are; streams are never touched.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def parse_once(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """``keep``, ``_text`` and ``_json``: the payload parsed exactly once per row.
 
@@ -213,7 +197,7 @@ def decode_payloads(
         targets.append(dtype)
     slots = [f"_f{i}" for i in range(len(fields))]
 
-    parsed = parse_once(spread_small_input(df.select(*keep, text.alias("_text"))), schema, keep)
+    parsed = parse_once(df.select(*keep, text.alias("_text")), schema, keep)
     typed_kinds = parsed.select(
         *keep,
         "_text",

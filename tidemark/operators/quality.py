@@ -13,7 +13,6 @@ from tidemark.functions.decode import (
     json_number_literal,
     parse_once,
     payload_text,
-    spread_small_input,
     utc_date,
 )
 from tidemark.functions.text import is_blank, normalize_label
@@ -87,7 +86,7 @@ def time_encodings(messages: DataFrame, value_col: str = "value", field: str = "
     """
     text = payload_text(F.col(value_col))
     parsed = parse_once(
-        spread_small_input(messages.select(text.alias("_text"))), as_schema(f"`{field}` STRING"), []
+        messages.select(text.alias("_text")), as_schema(f"`{field}` STRING"), []
     )
     v = F.col("_json").getField(field)
     typed = parsed.select(

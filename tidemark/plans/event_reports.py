@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.decode import spread_small_input, utc_date
+from tidemark.functions.decode import utc_date
 from tidemark.operators import metrics, quality
 from tidemark.operators.pivots import pivot_counts
 from tidemark.operators.windows import event_window, window_aggregate
@@ -50,7 +50,7 @@ def model_events(spark: SparkSession, base_dir: str) -> DataFrame:
     Window expansion copies each row into several windows before the first
     shuffle, so that work should not sit in a single task.
     """
-    return spread_small_input(read_table(spark, base_dir, "model_events"))
+    return read_table(spark, base_dir, "model_events", spread=True)
 
 
 def window_amount_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def fresh_documents(spark: SparkSession, base_dir: str, folder: str) -> DataFram
     Documents land both as a typed table and as JSON lines (one document per
     line with its id), the file-backed form of an index write by ``doc_id``.
     """
-    metrics = run_batch_job_on_messages(spark, SHIPPED_JOB, read_table(spark, base_dir, "messages"))
+    metrics = run_batch_job_on_messages(spark, SHIPPED_JOB, read_table(spark, base_dir, "messages", spread=True))
     docs = idx.index_documents(metrics, SHIPPED_JOB.job_name)
     docs.write.mode("overwrite").parquet(f"{folder}/documents")
     written = spark.read.parquet(f"{folder}/documents")

@@ -57,13 +57,13 @@ def stream_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payload bytes as a ``message`` text column; the envelope is dropped."""
-    messages = read_table(spark, base_dir, "messages")
+    messages = read_table(spark, base_dir, "messages", spread=True)
     return messages.select(payload_text(F.col("value")).alias("message"))
 
 
 def parse_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payload parsed against the declared schema into one ``json`` struct."""
-    decoded = decode_payloads(read_table(spark, base_dir, "messages"), EVENT_SCHEMA_DDL)
+    decoded = decode_payloads(read_table(spark, base_dir, "messages", spread=True), EVENT_SCHEMA_DDL)
     return decoded.select(F.struct("id", "timeField", "amount", "country").alias("json"), "bad")
 
 
@@ -74,7 +74,7 @@ def flatten_struct(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_epoch_millis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event times sent as integer epoch milliseconds, beside the timestamp they denote."""
-    messages = read_table(spark, base_dir, "messages")
+    messages = read_table(spark, base_dir, "messages", spread=True)
     raw = decode_payloads(messages, "timeField BIGINT", keep=("partition", "offset"), time_fields=())
     return raw.select(
         "partition",

@@ -37,7 +37,7 @@ RAW_TIME_SCHEMA_DDL = "id STRING, timeField STRING, amount DOUBLE, country STRIN
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "messages")
+    return read_table(spark, base_dir, "messages", spread=True)
 
 
 def decoded_messages(spark: SparkSession, base_dir: str, keep=ENVELOPE) -> DataFrame:
@@ -97,7 +97,7 @@ def decode_offset_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed events as topic records, written to a message folder and returned."""
-    events = read_table(spark, base_dir, "model_events")
+    events = read_table(spark, base_dir, "model_events", spread=True)
     encoded = encode_events(events)
     folder = run_folder(spark, "encode_messages")
     publish_messages(encoded, f"{folder}/messages")

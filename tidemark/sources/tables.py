@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.decode import EVENT_SCHEMA_DDL, EVENT_TIME_FIELD, decode_payloads
+from tidemark.sources.topic import spread_small_input
 
 
 def read_json_lines(
@@ -19,5 +20,5 @@ def read_json_lines(
     line (a JSON array included) is one row with ``bad`` true and null fields.
     Lines are read as text first so a JSON array never fans out into rows.
     """
-    lines = spark.read.text(path, wholetext=False)
+    lines = spread_small_input(spark.read.text(path, wholetext=False))
     return decode_payloads(lines, schema, value_col="value", time_fields=time_fields)
