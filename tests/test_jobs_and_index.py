@@ -101,3 +101,22 @@ def test_partition_skew_report(spark, sf001):
     compare_with_sql(
         topic_reports.partition_skew_report(spark, sf001), topic_reports.PARTITION_SKEW_REPORT_SQL, sf001
     )
+
+
+def test_index_reconcile(spark, sf001):
+    df = index_jobs.index_reconcile(spark, sf001)
+    compare_with_sql(df, index_jobs.INDEX_RECONCILE_SQL, sf001)
+    assert df.where("fresh_count is null and indexed_count is null").count() == 0
+
+
+def test_late_event_detail_adds_up_to_the_daily_report(spark, sf001):
+    detail = topic_reports.late_event_detail(spark, sf001)
+    per_day = detail.groupBy("day").agg(
+        F.sum(F.size("missed_windows")).alias("m"), F.sum(F.when(F.col("kept_windows") == 0, 1).otherwise(0)).alias("f")
+    )
+    report = topic_reports.late_drop_report(spark, sf001).where("dropped_memberships > 0")
+    got = {r.day: (r.m, r.f) for r in per_day.collect()}
+    want = {r.day: (r.dropped_memberships, r.fully_dropped) for r in report.collect()}
+    assert got == want and len(got) > 0
+    bad = detail.where(F.exists("missed_windows", lambda w: (w["end"] <= w["start"]) | (F.col("timeField") < w["start"]) | (F.col("timeField") >= w["end"])))
+    assert bad.count() == 0

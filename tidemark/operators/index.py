@@ -81,3 +81,30 @@ def index_coverage(index: DataFrame) -> DataFrame:
         "job_name", "documents", "keys", (F.col("documents") - F.col("keys")).alias("copies"),
         "windows", "first_window", "last_window", "missing_qty", "last_indexed",
     )
+
+
+def index_reconcile(index: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Index documents whose count differs from freshly computed metrics of the same job.
+
+    Documents are matched on (job, window, country), null countries matching
+    each other; documents with no fresh counterpart are reported with a null
+    fresh count. A full outer join keeps fresh windows missing from the index.
+    """
+    old = index.select(
+        *[F.col(c).alias(f"old_{c}") for c in DOC_KEY], F.col("doc_id"), F.col("count").alias("indexed_count"),
+        F.col("indexed_at"),
+    )
+    new = fresh.select(*[F.col(c).alias(f"new_{c}") for c in DOC_KEY], F.col("count").alias("fresh_count"))
+    jobs = fresh.select(F.col("job_name").alias("_job")).distinct()
+    old = old.join(jobs, F.col("old_job_name") == F.col("_job"), "left_semi")
+    cond = None
+    for c in DOC_KEY:
+        term = F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+        cond = term if cond is None else cond & term
+    joined = old.join(new, cond, "full_outer")
+    pick = [F.coalesce(F.col(f"old_{c}"), F.col(f"new_{c}")).alias(c) for c in DOC_KEY[:3]]
+    country = F.when(F.col("old_job_name").isNotNull(), F.col("old_country")).otherwise(F.col("new_country"))
+    return joined.where(~F.col("indexed_count").eqNullSafe(F.col("fresh_count"))).select(
+        *pick, country.alias("country"), "doc_id", "indexed_count", "fresh_count", "indexed_at",
+        (F.col("fresh_count") - F.col("indexed_count")).alias("difference"),
+    )

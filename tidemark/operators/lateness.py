@@ -139,3 +139,68 @@ def watermark_delay_sweep(
             "dropped_share"
         ),
     )
+
+
+def batch_watermarks(decoded: DataFrame, *, delay_seconds: int = 1800,
+                     arrival_col: str = "timestamp", time_col: str = "timeField") -> DataFrame:
+    """One row per arrival day: W_k and, as epoch micros, the previous batch's W_(k-1)."""
+    is_event = ~F.col("bad") & F.col(time_col).isNotNull()
+    per_day = decoded.groupBy(utc_date(F.col(arrival_col)).alias("day")).agg(
+        F.max(F.when(is_event, F.col(time_col))).alias("_max")
+    )
+    by_day = Window.orderBy(F.unix_date("day"))
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    seen = F.max("_max").over(by_day.rangeBetween(Window.unboundedPreceding, 0))
+    seen_before = F.max("_max").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    return per_day.select(
+        "day", (seen - delay).alias("watermark"), F.unix_micros(seen_before - delay).alias("previous_us")
+    )
+
+
+def late_event_detail(
+    decoded: DataFrame,
+    times: DataFrame,
+    *,
+    delay_seconds: int = 1800,
+    duration_seconds: int = 12 * 3600,
+    slide_seconds: int = 4 * 3600,
+    keep=("partition", "offset", "id", "timeField", "country"),
+    arrival_col: str = "timestamp",
+    time_col: str = "timeField",
+) -> DataFrame:
+    """Every event dropped from at least one window, with the windows it missed.
+
+    ``times`` is a light decode of the same records (event time only) that
+    fixes each day's watermark; ``decoded`` is the full decode. The per-day
+    table is one row per arrival day, joined to the events by day.
+    """
+    if duration_seconds % slide_seconds:
+        raise ValueError("the slide must divide the window length")
+    fan_out = duration_seconds // slide_seconds
+    slide_us = slide_seconds * 1_000_000
+    marks = batch_watermarks(times, delay_seconds=delay_seconds, arrival_col=arrival_col, time_col=time_col)
+    events = decoded.where(~F.col("bad") & F.col(time_col).isNotNull()).select(
+        *keep, utc_date(F.col(arrival_col)).alias("day")
+    )
+    first_start = F.floor(F.unix_micros(time_col) / F.lit(slide_us)) * F.lit(slide_us) - F.lit(
+        (fan_out - 1) * slide_us
+    )
+    windows = F.transform(
+        F.sequence(F.lit(0), F.lit(fan_out - 1)),
+        lambda k: F.struct(
+            (first_start + k * F.lit(slide_us)).alias("start_us"),
+            (first_start + k * F.lit(slide_us) + F.lit(duration_seconds * 1_000_000)).alias("end_us"),
+        ),
+    )
+    judged = events.join(marks.select("day", "previous_us"), "day").select(
+        "day", *keep,
+        F.filter(windows, lambda w: F.col("previous_us").isNotNull() & (w["end_us"] <= F.col("previous_us")))
+        .alias("_missed"),
+    )
+    missed = F.transform(
+        F.col("_missed"),
+        lambda w: F.struct(F.timestamp_micros(w["start_us"]).alias("start"), F.timestamp_micros(w["end_us"]).alias("end")),
+    )
+    return judged.where(F.size("_missed") > 0).select(
+        "day", *keep, missed.alias("missed_windows"), (F.lit(fan_out) - F.size("_missed")).alias("kept_windows")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import index as idx
 from tidemark.plans.event_reports import SHIPPED_JOB
 from tidemark.plans.jobs import run_batch_job_on_messages
+from tidemark.plans.topic_reports import DECODED_MESSAGES_CTE
 from tidemark.session import run_folder
 from tidemark.sources.topic import read_table
 
@@ -61,6 +62,16 @@ def index_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/index")
 
 
+def index_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index documents of the shipped job whose counts differ from a recount over the topic.
+
+    Windows written before late events arrived, lost or extra documents and
+    resent copies with inflated counts all show up, with both counts.
+    """
+    fresh = fresh_documents(spark, base_dir, run_folder(spark, "index_reconcile"))
+    return idx.index_reconcile(metric_index(spark, base_dir), fresh)
+
+
 def index_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per job: documents, distinct windows and groups, resent copies, covered range."""
     return idx.index_coverage(metric_index(spark, base_dir))
@@ -79,6 +90,27 @@ FROM (
 ) WHERE rn = 1
 """
 
+INDEX_RECONCILE_SQL = DECODED_MESSAGES_CTE + """, e AS (
+  SELECT *, epoch_ms(timeField) AS ms FROM decoded WHERE NOT bad AND timeField IS NOT NULL
+), w AS (
+  SELECT e.*, (CAST(floor(ms / 14400000) AS BIGINT) - k) * 14400000 AS ws FROM e, range(3) r(k)
+), fresh AS (
+  SELECT 'job1_fixed' AS job_name, to_timestamp(ws / 1000) AS window_start,
+         to_timestamp((ws + 43200000) / 1000) AS window_end, country, count(id) AS fresh_count
+  FROM w GROUP BY ws, country
+), old AS (SELECT * FROM metric_index WHERE job_name = 'job1_fixed')
+SELECT coalesce(old.job_name, fresh.job_name) AS job_name,
+       coalesce(old.window_start, fresh.window_start) AS window_start,
+       coalesce(old.window_end, fresh.window_end) AS window_end,
+       CASE WHEN old.job_name IS NOT NULL THEN old.country ELSE fresh.country END AS country,
+       old.doc_id, old.count AS indexed_count, fresh.fresh_count, old.indexed_at,
+       fresh.fresh_count - old.count AS difference
+FROM old FULL OUTER JOIN fresh
+  ON old.job_name = fresh.job_name AND old.window_start = fresh.window_start
+ AND old.window_end = fresh.window_end AND old.country IS NOT DISTINCT FROM fresh.country
+WHERE old.count IS DISTINCT FROM fresh.fresh_count
+"""
+
 INDEX_COVERAGE_SQL = """
 SELECT job_name, count(*) AS documents,
        count(DISTINCT (window_start, window_end, country)) AS keys,

@@ -302,6 +302,16 @@ def country_canonical_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.window_amount_profile(merged)
 
 
+def late_event_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events the daily-batch watermark dropped from at least one window, with those windows."""
+    from tidemark.operators.lateness import late_event_detail as detail
+
+    records = messages(spark, base_dir)
+    times = decode_payloads(records, "timeField BIGINT", keep=("timestamp",))
+    decoded = decode_payloads(records, EVENT_SCHEMA_DDL, keep=("partition", "offset", "timestamp"))
+    return detail(decoded, times)
+
+
 def watermark_delay_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many window memberships each candidate watermark delay would drop (daily batches)."""
     from tidemark.operators.lateness import watermark_delay_sweep as sweep
