@@ -76,6 +76,7 @@ def test_offset_dates(spark):
 
 
 def test_nulls_duplicates_and_boundaries(spark):
+    # Made-up rows for the test: repeats, a null id, a null country, a null time.
     t = lambda h, m=0, s=0, us=0: dt.datetime(2024, 1, 2, h, m, s, us)
     events = spark.createDataFrame(
         [("1", t(1), 10.0, "SPAIN"), ("1", t(2), 10.0, "SPAIN"), ("2", t(3, 59, 59, 999000), -4.5, "SPAIN"),

@@ -26,6 +26,7 @@ JOB_TABLE = T.StructType([
 SCHEMA = "id STRING, timeField BIGINT, amount FLOAT, country STRING"
 
 
+# Job rows below are made up for the test; each breaks one rule.
 def job(name, **over):
     row = dict(
         job_name=name, object_schema=SCHEMA, watermark_field="timeField", watermark_duration="30 minutes",

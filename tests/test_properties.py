@@ -13,6 +13,7 @@ from tidemark.operators.metrics import window_totals
 
 SCHEMA = "id STRING, timeField TIMESTAMP, amount FLOAT, country STRING"
 
+# Generated rows are made up for the test (random Unicode text, times, floats).
 texts = st.one_of(st.none(), st.text(min_size=0, max_size=12))
 millis = st.one_of(
     st.none(),

@@ -16,7 +16,7 @@ from tidemark.sources.topic import MESSAGE_SCHEMA_DDL
 
 EPOCH = dt.datetime(1970, 1, 1)
 
-# (id, hour, minute, amount) per micro-batch, all on 2024-01-02.
+# Made-up events for the test: (id, hour, minute, amount) per micro-batch, all on 2024-01-02.
 BATCHES = [
     [(1, 1, 0, 10), (1, 2, 0, 20)],
     [(2, 13, 0, 5)],
