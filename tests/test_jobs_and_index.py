@@ -120,3 +120,17 @@ def test_late_event_detail_adds_up_to_the_daily_report(spark, sf001):
     assert got == want and len(got) > 0
     bad = detail.where(F.exists("missed_windows", lambda w: (w["end"] <= w["start"]) | (F.col("timeField") < w["start"]) | (F.col("timeField") >= w["end"])))
     assert bad.count() == 0
+
+
+def test_run_job_specs_runs_only_valid_jobs(spark, sf001):
+    runs = {r.job_name: r for r in job_runs.run_job_specs(spark, sf001).collect()}
+    checks = {r.job_name: r for r in job_runs.validate(spark, sf001).collect()}
+    assert set(runs) == set(checks)
+    for name, r in runs.items():
+        assert r.valid == checks[name].valid
+        if r.valid:
+            assert r.run in ("batch", "stream") and r.result_rows > 0 and r.target
+        else:
+            assert r.run == "skipped" and r.result_rows is None
+    assert runs["job1_fixed"].stats_target is not None
+    assert runs["by_activity"].run == "batch" and runs["hourly_amounts"].run == "stream"

@@ -51,3 +51,32 @@ def test_canonical_profile_merges_spellings(spark, sf001):
     merged = tr.country_canonical_profile(spark, sf001)
     assert merged.count() <= raw.count()
     assert merged.agg(F.sum("rows")).first()[0] == raw.agg(F.sum("rows")).first()[0]
+
+
+EVENT_LAG_EXACT_SQL = tr.DECODED_MESSAGES_CTE + """
+SELECT "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(timeField)) / 1e6 > 1800) AS late_records,
+       count(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(timeField)) / 1e6 < 0) AS ahead_records,
+       max((epoch_us("timestamp") - epoch_us(timeField)) / 1e6) AS max_lag_seconds
+FROM decoded WHERE NOT bad AND timeField IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def test_event_lag_profile(spark, sf001):
+    prof = tr.event_lag_profile(spark, sf001)
+    compare_with_sql(prof.drop("p50_lag_seconds", "p99_lag_seconds"), EVENT_LAG_EXACT_SQL, sf001)
+    events = tr.decoded_messages(spark, sf001).where("not bad and timeField is not null").select(
+        "partition", F.to_date("timestamp").alias("day"),
+        ((F.unix_micros("timestamp") - F.unix_micros("timeField")) / 1e6).alias("lag"),
+    )
+    for col, q in (("p50_lag_seconds", 0.5), ("p99_lag_seconds", 0.99)):
+        j = events.join(prof.select("partition", "day", "records", col), ["partition", "day"])
+        ranks = j.groupBy("partition", "day", "records", col).agg(
+            F.sum(F.when(F.col("lag") < F.col(col), 1).otherwise(0)).alias("lo"),
+            F.sum(F.when(F.col("lag") <= F.col(col), 1).otherwise(0)).alias("hi"),
+        )
+        target = F.ceil(F.col("records") * q)
+        tol = F.greatest(F.lit(1.0), F.col("records") * 0.01)
+        ok = (F.col("hi") > F.col("lo")) & (F.col("lo") + 1 <= target + tol) & (F.col("hi") >= target - tol)
+        assert ranks.count() == prof.count()
+        assert ranks.where(~ok).count() == 0
