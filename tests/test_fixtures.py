@@ -112,3 +112,13 @@ def test_crosstab_labels_and_zero_fill(spark):
     assert ct.columns == ["country_id", "1", "2", "3", "null"]
     got = {r[0]: tuple(r[1:]) for r in ct.collect()}
     assert got == {"SPAIN": (2, 1, 0, 0), "FRANCE": (0, 1, 0, 1), "null": (0, 0, 1, 0)}
+
+
+def test_number_literal_kept_in_string_fields(spark):
+    # Made-up payloads: a decimal time, and a note quoting the key inside a string.
+    df = spark.createDataFrame(
+        [('{"note":"\\"timeField\\":9.9","timeField":1740798773266.0}',), ('{"timeField":1.50e3}',)],
+        "value STRING",
+    )
+    got = [r.timeField for r in decode_payloads(df, "timeField STRING", time_fields=()).collect()]
+    assert got == ["1740798773266.0", "1.50e3"]

@@ -84,8 +84,13 @@ def is_bad_payload(text: Column, parsed: Column) -> Column:
 
 
 def json_number_literal(text: Column, name: str) -> Column:
-    """Literal text of the number stored under key ``name`` in a JSON object."""
-    pattern = r'"\Q' + name + r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    """Literal text of the number stored under key ``name`` in a JSON object.
+
+    The key must open an object member (follow ``{`` or ``,``), so text inside
+    string values, where quotes are escaped, never matches. Only consulted for
+    non-integral numbers read into STRING fields.
+    """
+    pattern = r'[{,]\s*"\Q' + name + r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
