@@ -101,6 +101,8 @@ def test_update_sink_replay_is_idempotent(spark):
     assert {(r.k, r.v) for r in once} == {(1, 10), (2, 21), (None, 5)}
     table.write_batch(spark.createDataFrame([(None, 6)], "k INT, v INT"), 2)
     assert {(r.k, r.v) for r in table.read(spark).collect()} == {(1, 10), (2, 21), (None, 6)}
+    table.write_batch(spark.createDataFrame([], "k INT, v INT"), 3)
+    assert {(r.k, r.v) for r in table.read(spark).collect()} == {(1, 10), (2, 21), (None, 6)}
 
 
 def test_continuous_trigger_returns_a_running_query(spark):

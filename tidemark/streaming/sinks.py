@@ -70,6 +70,9 @@ class SnapshotTable:
         if self.mode == "complete":
             result = batch
         else:
+            if batch.isEmpty():
+                # Nothing changed: the newest earlier snapshot stays current.
+                return
             earlier = [b for b in finished_snapshots(spark, self.root) if b < batch_id]
             if earlier:
                 previous = spark.read.parquet(self._path(earlier[-1]))
