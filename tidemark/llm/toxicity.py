@@ -50,8 +50,8 @@ def swap_identity(words: frozenset[str], shift: int) -> frozenset[str]:
     return frozenset(out)
 
 
-def train(texts: list[frozenset[str]], labels: list[int], min_docs: int = 3, min_z: float = 4.0,
-          l2: float = 0.003, counterfactual: float = 1.0, steps: int = 1500) -> ToxicityModel:
+def train(texts: list[frozenset[str]], labels: list[int], min_docs: int = 3, min_z: float = 5.0,
+          l2: float = 5e-5, counterfactual: float = 1.0, steps: int = 60) -> ToxicityModel:
     """Fit the classifier; without both labels every score is the share of toxic texts."""
     y = np.array(labels, dtype=float)
     n, toxic = len(y), float(y.sum())
@@ -80,16 +80,27 @@ def train(texts: list[frozenset[str]], labels: list[int], min_docs: int = 3, min
     named = [(words, swap_identity(words, i)) for i, words in enumerate(texts)]
     named = [(a, b) for a, b in named if a != b]
     change = matrix([a for a, _ in named]) - matrix([b for _, b in named]) if named else None
-    w, b = np.zeros(len(vocabulary)), intercept
-    speed_w, speed_b = np.zeros_like(w), 0.0
-    rate = 4.0 / (1 + float((x.sum(axis=1) ** 1).mean()))
+    x = np.column_stack([x, np.ones(n)]).astype(float)
+    penalty = np.diag(np.append(np.full(len(vocabulary), l2), 0.0))
+    if change is not None:
+        penalty[:-1, :-1] += counterfactual * change.T @ change / len(named)
+    w = np.append(np.zeros(len(vocabulary)), intercept)
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.mean(np.logaddexp(0, z) - y * z) + w @ penalty @ w / 2)
+
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ w + b, -40, 40))) - y
-        grad = x.T @ error / n + l2 * w
-        if change is not None:
-            grad += counterfactual * change.T @ (change @ w) / len(named)
-        speed_w, speed_b = 0.9 * speed_w - rate * 0.3 * grad, 0.9 * speed_b - rate * 0.3 * error.mean()
-        w, b = w + speed_w, b + speed_b
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -40, 40)))
+        curve = (x * (p * (1 - p))[:, None]).T @ x / n + penalty
+        move = np.linalg.solve(curve + 1e-9 * np.eye(len(w)), x.T @ (p - y) / n + penalty @ w)
+        scale = 1.0
+        while scale > 1e-4 and loss(w - scale * move) > loss(w):
+            scale /= 2
+        w = w - scale * move
+        if np.abs(scale * move).max() < 1e-6:
+            break
+    b = w[-1]
     return ToxicityModel({t: float(w[i]) for t, i in column.items() if w[i]}, float(b))
 
 
