@@ -9,7 +9,6 @@ mention of a group therefore moves the score no more than a neutral noun does.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,50 +49,48 @@ def swap_identity(words: frozenset[str], shift: int) -> frozenset[str]:
     return frozenset(out)
 
 
-def train(texts: list[frozenset[str]], labels: list[int], min_docs: int = 3, min_z: float = 5.0,
+def train(texts: list[frozenset[str]], labels: list[int], copies: list[int] | None = None,
           l2: float = 5e-5, counterfactual: float = 1.0, steps: int = 60) -> ToxicityModel:
-    """Fit the classifier; without both labels every score is the share of toxic texts."""
+    """Fit the classifier to texts given as sets of words, each counted ``copies`` times.
+
+    Without both labels every score is the share of toxic texts.
+    """
     y = np.array(labels, dtype=float)
-    n, toxic = len(y), float(y.sum())
+    times = np.ones(len(y)) if copies is None else np.array(copies, dtype=float)
+    n, toxic = float(times.sum()), float(times @ y)
     share = (toxic + 0.5) / (n + 1)
     intercept = float(np.log(share / (1 - share)))
     if not 0 < toxic < n:
         return ToxicityModel({}, intercept)
-    seen = Counter(w for words in texts for w in words)
-    bad = Counter(w for words, label in zip(texts, labels) if label for w in words)
-    base = toxic / n
-    # Words whose share of toxic texts differs from the base rate beyond chance.
-    vocabulary = sorted(
-        w for w, c in seen.items()
-        if c >= min_docs and abs(bad[w] - c * base) >= min_z * np.sqrt(c * base * (1 - base) + 0.25)
-    )
-    vocabulary += sorted({t for terms in IDENTITY_TERMS for t in terms} - set(vocabulary))
+    times /= n
+    vocabulary = sorted({w for words in texts for w in words} | {t for terms in IDENTITY_TERMS for t in terms})
     column = {w: i for i, w in enumerate(vocabulary)}
 
     def matrix(rows: list[frozenset[str]]) -> np.ndarray:
-        x = np.zeros((len(rows), len(vocabulary)), dtype=np.float32)
+        x = np.zeros((len(rows), len(vocabulary) + 1))
+        x[:, -1] = 1
         for i, words in enumerate(rows):
-            x[i, [column[w] for w in words if w in column]] = 1
+            x[i, [column[w] for w in words]] = 1
         return x
 
     x = matrix(texts)
-    named = [(words, swap_identity(words, i)) for i, words in enumerate(texts)]
-    named = [(a, b) for a, b in named if a != b]
-    change = matrix([a for a, _ in named]) - matrix([b for _, b in named]) if named else None
-    x = np.column_stack([x, np.ones(n)]).astype(float)
     penalty = np.diag(np.append(np.full(len(vocabulary), l2), 0.0))
-    if change is not None:
-        penalty[:-1, :-1] += counterfactual * change.T @ change / len(named)
+    named = [(words, swap_identity(words, i), times[i]) for i, words in enumerate(texts)]
+    named = [row for row in named if row[0] != row[1]]
+    if named:
+        change = matrix([a for a, _, _ in named]) - matrix([b for _, b, _ in named])
+        part = np.array([t for _, _, t in named])
+        penalty += counterfactual * (change * (part / part.sum())[:, None]).T @ change
     w = np.append(np.zeros(len(vocabulary)), intercept)
 
     def loss(w: np.ndarray) -> float:
         z = x @ w
-        return float(np.mean(np.logaddexp(0, z) - y * z) + w @ penalty @ w / 2)
+        return float(times @ (np.logaddexp(0, z) - y * z) + w @ penalty @ w / 2)
 
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -40, 40)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x / n + penalty
-        move = np.linalg.solve(curve + 1e-9 * np.eye(len(w)), x.T @ (p - y) / n + penalty @ w)
+        curve = (x * (times * p * (1 - p))[:, None]).T @ x + penalty
+        move = np.linalg.solve(curve + 1e-9 * np.eye(len(w)), x.T @ (times * (p - y)) + penalty @ w)
         scale = 1.0
         while scale > 1e-4 and loss(w - scale * move) > loss(w):
             scale /= 2
@@ -104,21 +101,31 @@ def train(texts: list[frozenset[str]], labels: list[int], min_docs: int = 3, min
     return ToxicityModel({t: float(w[i]) for t, i in column.items() if w[i]}, float(b))
 
 
-def fit(labelled: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
-    """Train on columns ``text`` and ``toxic``.
+def fit(labelled: DataFrame, max_rows: int = 50_000, max_words: int = 500, min_docs: int = 3, min_z: float = 5.0) -> ToxicityModel:
+    """Train on columns ``text`` and ``toxic``; rows without a label are ignored.
 
-    At most about ``max_rows`` labelled texts, drawn by a hash of the text, reach
-    the trainer, as sets of words. Rows without a label are ignored.
+    The features are the ``max_words`` words whose share of toxic texts differs
+    most from the base rate, by at least ``min_z`` standard deviations, and the
+    identity terms. Texts reach the trainer as their features only, folded into
+    distinct sets with counts, from about ``max_rows`` rows drawn by text hash.
     """
-    rows = labelled.where(F.col("toxic").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))
-    got = drawn.select(words.alias("words"), F.col("toxic").cast("int").alias("toxic")).toPandas()
-    got["words"] = [frozenset(w for w in ws if w) for ws in got["words"]]
-    # A fixed order makes the fit repeatable.
-    order = sorted(range(len(got)), key=lambda i: (len(got["words"][i]), sorted(got["words"][i])[:5], got["toxic"][i]))
-    return train([got["words"][i] for i in order], [int(got["toxic"][i]) for i in order])
+    known = labelled.where(F.col("toxic").isNotNull())
+    share = min(1.0, max_rows / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
+        F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}]+")).alias("words"), F.col("toxic").cast("int").alias("toxic"))
+    n, toxic = drawn.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    base = toxic / max(1, n)
+    surprise = F.abs(F.col("bad") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base) + 0.25)
+    telling = (
+        drawn.select(F.explode("words").alias("word"), "toxic").where("word != ''")
+        .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+        .where((F.col("n") >= min_docs) & (surprise >= min_z)).orderBy(surprise.desc(), "word").limit(max_words)
+    )
+    features = sorted({r["word"] for r in telling.collect()} | {t for terms in IDENTITY_TERMS for t in terms})
+    listed = F.array(*[F.lit(w) for w in features])
+    rows = drawn.select(F.array_sort(F.array_intersect("words", listed)).alias("words"), "toxic").groupBy("words", "toxic").count().collect()
+    rows = sorted((list(r["words"]), r["toxic"], r["count"]) for r in rows)
+    return train([frozenset(words) for words, _, _ in rows], [label for _, label, _ in rows], [count for _, _, count in rows])
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
