@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, language, mixing, near_duplicates, secrets, toxicity
+from tidemark.llm import (
+    decontamination,
+    html_text,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    secrets,
+    toxicity,
+    vector_search,
+)
 from tidemark.llm.words import read_table
 
 
@@ -63,3 +73,14 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often the mixture takes each document, and its source's target."""
     return mixing.mix_sources(read_table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by exact tree search."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5, relax=1.0)
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence statement of every document, if it has one."""
+    return licenses.find_licenses(read_table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
