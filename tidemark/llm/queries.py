@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    credentials,
     decontamination,
     html_text,
     language,
     licenses,
     mixing,
     near_duplicates,
-    secrets,
     toxicity,
     vector_search,
 )
@@ -54,11 +54,11 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document: counts per kind, a digest of the pattern finds, and all spans."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(docs, secrets.fit(docs)).select("doc_id", "secrets")
+    found = credentials.find_secrets(docs, credentials.fit(docs)).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["kind"] != "format")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
-    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in secrets.KINDS[:3]],
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in credentials.KINDS[:3]],
                         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
