@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, mixing, near_duplicates, secrets, toxicity
+from tidemark.llm import credentials, decontamination, mixing, near_duplicates, toxicity
 from tidemark.llm.words import read_table
 from tidemark.session import run_folder
 
@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace secrets in the texts and recount the characters."""
-    clean = secrets.redact(docs, secrets.fit(docs))
+    clean = credentials.redact(docs, credentials.fit(docs))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
