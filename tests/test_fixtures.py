@@ -122,3 +122,12 @@ def test_number_literal_kept_in_string_fields(spark):
     )
     got = [r.timeField for r in decode_payloads(df, "timeField STRING", time_fields=()).collect()]
     assert got == ["1740798773266.0", "1.50e3"]
+
+
+def test_only_one_whole_json_object_is_a_good_payload(spark):
+    # Payloads made up for the test.
+    bad = ['{"id":"a"} trailing', '{"id":"a"}}', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '{"id":"a","amount":NaN}', '[{"id":"a"}]', "null", " "]
+    good = ['{"id":"a"}', ' {"id":"a","more":[1,{"x":2}]} ', "{}"]
+    df = spark.createDataFrame([(x,) for x in bad + good], "value STRING")
+    got = {r.raw: r.bad for r in decode_payloads(df, raw_col="raw").collect()}
+    assert [x for x in bad if not got[x]] == [] and [x for x in good if got[x]] == []

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidemark.plans.activity_reports import activity_stream_profile
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_json_lines
 from tidemark.sources.topic import read_table
@@ -25,8 +26,9 @@ def test_json_lines_one_row_per_line(spark):
     assert sum(1 for r in rows if r.bad) == 2
 
 
-def test_read_table_spreads_single_split_scans(spark, sf001):
-    plain = read_table(spark, sf001, "messages")
-    spread = read_table(spark, sf001, "messages", spread=True)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert spread.count() == plain.count()
+def test_activity_stream_reads_folders_of_part_files(spark, sf0001):
+    whole = sorted(map(str, activity_stream_profile(spark, sf0001).drop("sum_value", "avg_value").collect()))
+    folder = run_folder(spark, "parts")
+    read_table(spark, sf0001, "events").repartition(3).write.parquet(f"{folder}/events.parquet")
+    parts = sorted(map(str, activity_stream_profile(spark, folder).drop("sum_value", "avg_value").collect()))
+    assert whole and parts == whole

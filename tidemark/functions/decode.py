@@ -24,8 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Epoch-millisecond bounds of years 1 to 9999 (0001-01-01T00:00:00Z and
 # 9999-12-31T23:59:59.999Z); values outside become null rather than failing.
 MIN_EPOCH_MILLIS = -62135596800000
@@ -61,26 +59,21 @@ def payload_text(value: Column) -> Column:
 def parse_variant_fields(text: Column, schema: T.StructType) -> Column:
     """Parse JSON text once into a struct of one VARIANT per declared field.
 
-    The struct also carries ``_corrupt_record``, set when the text is not
-    valid JSON or not a JSON object.
+    The text is read as the only element of an array, so whatever follows the
+    object makes it invalid. Null unless the text is exactly one JSON object.
     """
-    fields = [T.StructField(f.name, T.VariantType(), True) for f in schema.fields]
-    fields.append(T.StructField(CORRUPT_FIELD, T.StringType(), True))
-    return F.from_json(
-        text,
-        T.StructType(fields),
-        {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"},
+    element = T.StructType([T.StructField(f.name, T.VariantType(), True) for f in schema.fields])
+    parsed = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")),
+        T.ArrayType(element),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def is_bad_payload(text: Column, parsed: Column) -> Column:
     """True for null, empty, invalid or non-object payloads."""
-    return (
-        text.isNull()
-        | (text == F.lit(""))
-        | parsed.isNull()
-        | parsed.getField(CORRUPT_FIELD).isNotNull()
-    )
+    return text.isNull() | (text == F.lit("")) | parsed.isNull()
 
 
 def json_number_literal(text: Column, name: str) -> Column:

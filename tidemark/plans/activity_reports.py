@@ -16,7 +16,7 @@ from tidemark.operators.metrics import window_amount_profile
 from tidemark.plans.jobspec import sql_conf
 from tidemark.session import run_folder
 from tidemark.sources.topic import read_table
-from tidemark.streaming.jobs import run_until_caught_up
+from tidemark.streaming.jobs import run_until_caught_up, table_as_stream
 
 PROFILE_COLUMNS = dict(time_col="ts_utc", id_col="user_id", amount_col="value", group_cols=("event_type",))
 ACTIVITY_SCHEMA = (
@@ -36,19 +36,15 @@ def with_utc_time(events: DataFrame) -> DataFrame:
 
 def activity_window_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids, distinct and duplicate ids and value statistics per 12h/4h window and event type."""
-    events = with_utc_time(read_table(spark, base_dir, "events", spread=True))
+    events = with_utc_time(read_table(spark, base_dir, "events"))
     return window_amount_profile(events, **PROFILE_COLUMNS)
 
 
 def activity_stream_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same profile as a stream with a 30-minute watermark: closed windows, appended."""
     work = run_folder(spark, "activity_stream_profile")
-    source = (
-        spark.readStream.schema(ACTIVITY_SCHEMA)
-        .option("pathGlobFilter", "events.parquet")
-        .parquet(base_dir)
-        .repartition(spark.sparkContext.defaultParallelism)
-    )
+    table = table_as_stream(base_dir, "events")
+    source = spark.readStream.schema(ACTIVITY_SCHEMA).options(**table.options).parquet(table.location)
     events = with_utc_time(source).withWatermark("ts_utc", "30 minutes")
     grouped = events.groupBy(F.window("ts_utc", "12 hours", "4 hours").alias("window"), "event_type").agg(
         F.count("user_id").alias("ids"),

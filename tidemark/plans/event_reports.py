@@ -45,12 +45,8 @@ EXPRESSION_LIST = (
 
 
 def model_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed event table, spread over the cores when it arrives in one split.
-
-    Window expansion copies each row into several windows before the first
-    shuffle, so that work should not sit in a single task.
-    """
-    return read_table(spark, base_dir, "model_events", spread=True)
+    """The typed event table."""
+    return read_table(spark, base_dir, "model_events")
 
 
 def window_amount_profile(spark: SparkSession, base_dir: str) -> DataFrame:

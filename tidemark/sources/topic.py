@@ -25,27 +25,9 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Table ``name`` of ``base_dir``; ``spread`` balances a scan of too few splits."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a table scan that arrives in fewer splits than there are cores.
-
-    Decoding and window expansion are CPU bound and run before the first
-    shuffle, so a single large file split would leave most cores idle. Scans
-    already split at least as finely as the cluster's parallelism (every large
-    input) are left as they are; streams are never touched. Meant for plain
-    scans: counting the splits of a scan plans it but runs nothing.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``base_dir``, in the splits its files give."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def stream_messages(

@@ -42,25 +42,16 @@ SINGLE_OPERATOR_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple
 class StreamSource:
     """Where topic records stream from: Kafka, or a folder of record files.
 
-    ``spread`` re-distributes each micro-batch round-robin over that many
-    tasks before decoding, for sources whose batches arrive in few large
-    splits (archive files). With Kafka, prefer its ``minPartitions`` option,
-    which splits offset ranges without a shuffle.
+    Tasks follow the source's own splits; Kafka's ``minPartitions`` option
+    makes more of them without a shuffle.
     """
 
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] | None = None
-    spread: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        df = stream_messages(spark, self.location, format=self.format, options=self.options)
-        return df.repartition(self.spread) if self.spread else df
-
-
-def _cores() -> int | None:
-    active = SparkSession.getActiveSession()
-    return active.sparkContext.defaultParallelism if active is not None else None
+        return stream_messages(spark, self.location, format=self.format, options=self.options)
 
 
 def table_as_stream(base_dir: str, table: str = "messages", **options: str) -> StreamSource:
@@ -70,9 +61,9 @@ def table_as_stream(base_dir: str, table: str = "messages", **options: str) -> S
     """
     path = f"{base_dir.rstrip('/')}/{table}.parquet"
     if _is_folder(path):
-        return StreamSource(path, "parquet", dict(options), spread=_cores())
+        return StreamSource(path, "parquet", dict(options))
     opts = {"pathGlobFilter": f"{table}.parquet", **options}
-    return StreamSource(base_dir, "parquet", opts, spread=_cores())
+    return StreamSource(base_dir, "parquet", opts)
 
 
 def _is_folder(path: str) -> bool:
@@ -90,7 +81,7 @@ def folder_as_stream(folder: str, files_per_batch: int | None = None) -> StreamS
     opts = {"recursiveFileLookup": "true"}
     if files_per_batch:
         opts["maxFilesPerTrigger"] = str(files_per_batch)
-    return StreamSource(folder, "parquet", opts, spread=_cores())
+    return StreamSource(folder, "parquet", opts)
 
 
 def event_stream(spark: SparkSession, spec: JobSpec, source: StreamSource, keep=()) -> DataFrame:
