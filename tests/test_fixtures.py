@@ -61,7 +61,7 @@ def test_decoding_traps(spark):
     assert got[8].timeField is None  # quoted epoch
     assert got[9].timeField is None and got[9].amount is None  # out of range, text amount
     assert got[10].timeField is None and got[10].country == " CURAÇAO "
-    assert got[12].id is None and got[12].country == "5"
+    assert got[12].id is None and got[12].country is None
     assert all(getattr(got[i], f) is None for i in (3, 5, 6, 7, 11) for f in ("id", "timeField", "amount", "country"))
 
 

@@ -39,6 +39,8 @@ OFFSET_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}$"
 # The event model of the topic: what every profiling job declares by default.
 EVENT_SCHEMA_DDL = "id STRING, timeField BIGINT, amount FLOAT, country STRING"
 EVENT_TIME_FIELD = "timeField"
+# Names, unlike ids, are never numbers.
+TEXT_ONLY_FIELDS = ("country",)
 
 
 def as_schema(schema: T.StructType | str) -> T.StructType:
@@ -169,11 +171,13 @@ def decode_payloads(
     keep: Iterable[str] = (),
     bad_col: str = "bad",
     raw_col: str | None = None,
+    text_only: Iterable[str] = TEXT_ONLY_FIELDS,
 ) -> DataFrame:
     """Decode a column of JSON payloads (bytes or text) into typed columns.
 
     Output: ``keep`` columns, one column per schema field (event-time fields
     as TIMESTAMP), the ``bad`` flag and, if ``raw_col`` is given, the raw text.
+    STRING fields in ``text_only`` take no numbers.
 
     The work is staged so every per-field step runs once per row: one JSON
     parse into variants, then each field's JSON type, then its typed value,
@@ -181,6 +185,7 @@ def decode_payloads(
     """
     schema = as_schema(schema)
     time_fields = set(time_fields)
+    text_only = set(text_only)
     keep = list(keep)
     src = df.schema[value_col].dataType
     text = payload_text(F.col(value_col)) if isinstance(src, T.BinaryType) else F.col(value_col)
@@ -209,7 +214,7 @@ def decode_payloads(
         "_bad",
         *[
             F.when(
-                ~F.col("_bad"),
+                ~F.col("_bad") & ((F.col(f"{s}k") == "STRING") if f.name in text_only else F.lit(True)),
                 typed_candidate(
                     F.col("_json").getField(f.name),
                     F.col(f"{s}k"),

@@ -74,7 +74,8 @@ def messages_to_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode against another declared schema: time kept as raw text, extra field kept."""
     return decode_payloads(
-        messages(spark, base_dir), RAW_TIME_SCHEMA_DDL, keep=("partition", "offset"), time_fields=()
+        messages(spark, base_dir), RAW_TIME_SCHEMA_DDL, keep=("partition", "offset"), time_fields=(),
+        text_only=(),
     )
 
 
@@ -191,8 +192,7 @@ WITH m0 AS (
          THEN timezone('UTC', epoch_ms(ms)) END AS timeField,
     CASE WHEN t_amount IN ('BIGINT', 'UBIGINT', 'DOUBLE')
          THEN CAST(CAST(txt ->> '$.amount' AS DOUBLE) AS FLOAT) END AS amount,
-    CASE WHEN t_country = 'VARCHAR' THEN txt ->> '$.country'
-         WHEN t_country IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN txt ->> '$.country' END AS country,
+    CASE WHEN t_country = 'VARCHAR' THEN txt ->> '$.country' END AS country,
     bad
   FROM m3
 )
