@@ -13,6 +13,7 @@ from tidemark.llm import (
     licenses,
     mixing,
     near_duplicates,
+    repeats,
     toxicity,
     vector_search,
 )
@@ -62,6 +63,13 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur twice or more."""
+    found = repeats.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from the three quarters that aren't held out."""
     docs = read_table(spark, base_dir, "documents")
