@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -26,6 +26,8 @@ THRESHOLD = 0.8
 #: Rank layers double in height: [0, 1/32), [1/32, 1/16), ...
 FIRST_LAYER = 2.0**-5
 SALTS = 16
+#: Words of the texts that are signed at once; a longer text is signed alone.
+TOGETHER = 50_000
 
 
 @lru_cache(maxsize=256)
@@ -41,88 +43,101 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return (x >> np.uint64(11)).astype(np.float64) * 2.0**-53
 
 
-def signature(elements: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
-    """Dart signature of a weighted set (weights default to 1); elements are distinct hashes.
+def signatures(sets: list[np.ndarray], size: int, weights: list[np.ndarray] | None = None) -> np.ndarray:
+    """Dart signatures of weighted sets, one row each (weights default to 1).
 
-    Weights above 1 use further unit strips of the same element, and a dart counts
-    only if it falls within the weight, so partial weights are exact.
+    Elements are distinct hashes and no set is empty. Weights above 1 use further
+    unit strips of the same element, and a dart counts only if it falls within the
+    weight, so partial weights are exact. All sets are treated at once, layer by layer.
     """
-    if weights is None:
-        strips, width = elements, None
-    else:
-        whole = np.maximum(1, np.ceil(weights)).astype(np.int64)
+    strips = np.concatenate(sets)
+    member = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    width = np.ones(len(strips))
+    if weights is not None:
+        weight = np.concatenate(weights)
+        whole = np.maximum(1, np.ceil(weight)).astype(np.int64)
         strip = np.arange(whole.sum()) - np.repeat(np.cumsum(whole) - whole, whole)
-        strips = np.where(strip == 0, np.repeat(elements, whole), mix(np.repeat(elements, whole) + mix(strip.astype(np.uint64))))
-        width = np.minimum(1.0, np.repeat(weights, whole) - strip)
-    total = float(len(elements) if weights is None else np.sum(weights))
-    wanted = (size * np.log(size) + 2 * size) / total
-    low, high = 0.0, FIRST_LAYER
-    best = np.full(size, np.inf)
-    value = np.zeros(size, dtype=np.uint64)
-    layer = 0
-    while True:
+        strips = np.where(strip == 0, np.repeat(strips, whole), mix(np.repeat(strips, whole) + mix(strip.astype(np.uint64))))
+        member = np.repeat(member, whole)
+        width = np.minimum(1.0, np.repeat(weight, whole) - strip)
+    wanted = (size * np.log(size) + 2 * size) / np.bincount(member, width, len(sets))
+    low, high, layer = 0.0, FIRST_LAYER, 0
+    best = np.full((len(sets), size), np.inf)
+    value = np.zeros((len(sets), size), dtype=np.uint64)
+    while len(strips):
         cell = mix(strips + mix(np.array([layer + 1], dtype=np.uint64)))
         darts = np.searchsorted(_dart_counts(high - low), _unit(cell))
         owner = np.repeat(np.arange(len(strips)), darts)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(darts) - darts, darts)
         dart = mix(cell[owner] + mix(nth.astype(np.uint64) + np.uint64(77)))
-        if width is not None:
-            dart = dart[_unit(mix(dart + np.uint64(3))) < width[owner]]
+        if weights is not None:
+            within = _unit(mix(dart + np.uint64(3))) < width[owner]
+            dart, owner = dart[within], owner[within]
         rank = low + (high - low) * _unit(mix(dart + np.uint64(1)))
-        coordinate = (dart % np.uint64(size)).astype(np.int64)
+        place = member[owner] * size + (dart % np.uint64(size)).astype(np.int64)
+        # Darts of this layer lie above all earlier ones, so only empty coordinates take one.
+        empty = np.isinf(best.ravel()[place])
+        place, rank, dart = place[empty], rank[empty], dart[empty]
         order = np.argsort(-rank, kind="stable")
-        lowest = np.full(size, np.inf)
-        chosen = np.zeros(size, dtype=np.uint64)
-        lowest[coordinate[order]], chosen[coordinate[order]] = rank[order], dart[order]
-        fresh = np.isinf(best) & np.isfinite(lowest)
-        best[fresh], value[fresh] = lowest[fresh], chosen[fresh]
-        if high >= wanted and np.isfinite(best).all():
-            return value
+        best.ravel()[place[order]], value.ravel()[place[order]] = rank[order], dart[order]
+        going = ~((high >= wanted) & np.isfinite(best).all(axis=1))[member]
+        strips, member, width = strips[going], member[going], width[going]
         low, high, layer = high, high * 2, layer + 1
+    return value
+
+
+def signature(elements: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """Dart signature of one weighted set."""
+    return signatures([elements], size, None if weights is None else [weights])[0]
 
 
-def band_keys(elements: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
-    values = signature(elements, bands * rows).reshape(bands, rows)
-    keys = np.arange(bands, dtype=np.uint64)
+def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+    """One key for each set and band."""
+    values = signatures(sets, bands * rows).reshape(len(sets), bands, rows)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
     for i in range(rows):
-        keys = mix(keys + values[:, i])
+        keys = mix(keys + values[:, :, i])
     return keys.view(np.int64)
 
 
+def _row_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_key`` and ``class_id``.
+    """One row per input row: ``doc_id``, ``row_key``, ``text_key`` and ``class_id``.
 
-    ``text_key`` identifies a distinct word sequence, ``class_id`` the smallest
-    key of the class it belongs to. Texts without words are equal only if they are
+    ``row_key`` is the hash of the text as it stands, ``text_key`` that of its words,
+    and ``class_id`` the smallest text key of the class it belongs to. Texts without words are equal only if they are
     the same text. Copies are folded first, so a text that occurs a million times
     is compared once. Within a band's bucket each text is compared with the
-    bucket's leader; leaders are drawn anew for every band.
+    bucket's two leaders; leaders are drawn anew for every band.
     """
     spark = docs.sparkSession
     words = word_hashes(F.col("text"))
     folder = run_folder(spark, "near-duplicates")
     hashed = docs.select("doc_id", "text", words.alias("words"))
     key = F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64(F.coalesce("text", F.lit("")), F.lit(1)))
-    hashed.select("doc_id", key.alias("text_key"), "words").write.parquet(f"{folder}/words")
+    hashed.select("doc_id", _row_key().alias("row_key"), key.alias("text_key"), "words").write.parquet(f"{folder}/words")
     hashed = spark.read.parquet(f"{folder}/words")
-    members = hashed.select("doc_id", "text_key")
+    members = hashed.select("doc_id", "row_key", "text_key")
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = batch.drop_duplicates("text_key")
-            keys = [band_keys(shingles(w)) for w in seen["words"]]
-            yield pd.DataFrame({
-                "text_key": np.repeat(seen["text_key"].to_numpy(), BANDS),
-                "bucket": np.concatenate(keys) if keys else np.zeros(0, np.int64),
-            })
+            for _, part in seen.groupby(seen["words"].str.len().cumsum() // TOGETHER):
+                keys = band_keys([shingles(w) for w in part["words"]])
+                yield pd.DataFrame({"text_key": np.repeat(part["text_key"].to_numpy(), BANDS), "bucket": keys.ravel()})
 
     signed = hashed.where(F.size("words") > 0).select("text_key", "words").mapInPandas(sign, "text_key long, bucket long")
     signed.distinct().write.parquet(f"{folder}/bands")
     banded = spark.read.parquet(f"{folder}/bands")
+    drawn = F.xxhash64("text_key", "bucket")
     leaders = (
         banded.groupBy("bucket")
-        .agg(F.min_by("text_key", F.xxhash64("text_key", "bucket")).alias("leader"), F.count("*").alias("n"))
-        .where("n > 1").select("bucket", "leader", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+        .agg(F.array(F.min_by("text_key", drawn), F.max_by("text_key", drawn)).alias("leaders"), F.count("*").alias("n"))
+        .where("n > 1").select("bucket", F.explode("leaders").alias("leader"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
     pairs = (
         banded.withColumn("salt", F.pmod(F.xxhash64("text_key"), F.lit(SALTS)).cast("int"))
@@ -157,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     )
     classes = connected_components(links).select(F.col("node").alias("text_key"), F.col("component"))
     return members.join(classes, "text_key", "left").select(
-        "doc_id", "text_key", F.coalesce("component", "text_key").alias("class_id"))
+        "doc_id", "row_key", "text_key", F.coalesce("component", "text_key").alias("class_id"))
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -166,9 +181,8 @@ def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     Rows that repeat the survivor's id and text count as copies as well.
     """
     classes = near_duplicate_classes(docs, threshold)
-    winners = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("w")).select("w.*").withColumnRenamed("doc_id", "_id")
-    key = F.when(F.size(word_hashes(F.col("text"))) > 0, F.xxhash64(word_hashes(F.col("text")))).otherwise(
-        F.xxhash64(F.coalesce("text", F.lit("")), F.lit(1)))
-    kept = docs.withColumn("_key", key).join(
-        winners, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left_semi")
+    winners = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("w")).select(
+        F.col("w.doc_id").alias("_id"), F.col("w.row_key").alias("_winner"))
+    kept = docs.withColumn("_key", _row_key()).join(
+        winners, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("_winner")), "left_semi")
     return kept.dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
