@@ -123,3 +123,16 @@ def test_document_sink_replay_overwrites(spark):
     assert len(docs) == 1 and docs[0].country is None and docs[0]["count"] == 3
     raw = spark.read.text(f"{sink.root}/batch_id=0").first().value
     assert '"country":null' in raw
+
+
+def test_type_names_as_columns_and_nested_schemas(spark):
+    schema = "id STRING, timeField TIMESTAMP, amount DECIMAL(10,2), place STRUCT<city: STRING, at: ARRAY<INT>>, country STRING"
+    got = problems(spark, [
+        job("date_missing", aggregations=["max(date) AS d"]),
+        job("timestamp_missing", aggregations=["count(timestamp) AS n"]),
+        job("cast", aggregations=["sum(CAST(amount AS DECIMAL(10, 2))) AS s", "max(cast(amount as double)) AS m"]),
+        job("nested", object_schema=schema),
+        job("inner_field", object_schema=schema, aggregations=["max(city) AS c"]),
+    ])
+    assert got["date_missing"] == got["timestamp_missing"] == got["inner_field"] == (False, ["missing_field"])
+    assert got["cast"] == got["nested"] == (True, [])

@@ -129,8 +129,9 @@ def load_job_specs(job_specs: DataFrame) -> dict[str, JobSpec]:
 SQL_WORDS = (
     "distinct", "all", "as", "and", "or", "not", "null", "true", "false", "is", "in",
     "case", "when", "then", "else", "end", "like", "between", "cast", "filter", "where",
-    "string", "int", "bigint", "double", "float", "decimal", "timestamp", "date", "boolean",
 )
+#: Levels of nested types that the validator reads in a schema.
+NESTED_TYPES = 8
 
 _IDENT = r"[A-Za-z_][A-Za-z0-9_]*"
 
@@ -147,8 +148,12 @@ def validate_job_specs(job_specs: DataFrame) -> DataFrame:
     crosstab_incomplete, shared_checkpoint, bad_trigger.
     """
     df = job_specs
+    # Only the commas outside of DECIMAL(10,2) or STRUCT<...> separate fields.
+    schema = F.regexp_replace(F.coalesce(F.col("object_schema"), F.lit("")), r"\([^()]*\)|'[^']*'", "")
+    for _ in range(NESTED_TYPES):
+        schema = F.regexp_replace(schema, r"<[^<>]*>", "")
     schema_fields = F.transform(
-        F.split(F.coalesce(F.col("object_schema"), F.lit("")), ","),
+        F.split(schema, ","),
         lambda x: F.lower(F.regexp_extract(F.trim(x), r"^`?(" + _IDENT + r")`?", 1)),
     )
     keys = _lower_all(F.col("group_by_key_fields"))
@@ -164,7 +169,8 @@ def validate_job_specs(job_specs: DataFrame) -> DataFrame:
         F.transform(
             bodies,
             lambda b: F.regexp_extract_all(
-                F.regexp_replace(b, r"'[^']*'", ""),
+                # The type in CAST(x AS type) is no column.
+                F.regexp_replace(b, r"(?i)'[^']*'|\bas\s+[a-z]+(\s*\([^()]*\))?(?=\s*\))", ""),
                 F.lit(r"(?<![A-Za-z0-9_.])(" + _IDENT + r")(?![A-Za-z0-9_])(?!\s*\()"),
                 F.lit(1),
             ),
