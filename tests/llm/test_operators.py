@@ -40,9 +40,30 @@ def test_near_duplicates_keep_one_of_each_class(spark):
     assert near_duplicates.keep_one_per_class(docs.limit(0)).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+def test_edited_copies_stay_one_class_by_their_base(spark):
+    # Made-up texts: each copy has 0.85 in common with the base, but only about 0.73 with another copy.
+    base, rng, rows = words(7, 400), np.random.default_rng(8), []
+    for n in range(300):
+        copy = list(base)
+        for at in rng.choice(np.arange(4, 396, 5), 6, replace=False):
+            copy[at] = f"edit{n}x{at}"
+        rows.append((n + 1, " ".join(copy), "a", "en", "x"))
+    docs = spark.createDataFrame([(0, " ".join(base), "a", "en", "x"), *rows], DOCS)
+    assert near_duplicates.near_duplicate_classes(docs).select("class_id").distinct().count() == 1
+
+
+def test_all_pairs_of_a_bucket_are_compared(spark):
+    # Made-up texts: a chain in which only neighbours are similar enough.
+    base = words(9, 600)
+    rows = [(n, " ".join(base[12 * n : 12 * n + 200]), "a", "en", "x") for n in range(30)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, DOCS))
+    assert found.select("class_id").distinct().count() == 1
+
+
+@pytest.mark.parametrize("small", [0, 1000])
+def test_components_of_chains_and_stars(spark, small):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 140)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long"), small).collect()}
     assert got == {i: 1 for i in range(1, 21)} | {i: 100 for i in range(100, 140)}
 
 

@@ -7,13 +7,33 @@ from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
 
+#: Up to so many links are joined on the driver, which takes a few megabytes and no rounds.
+SMALL = 200_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def _joined(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """(node, smallest node of its component) for every node."""
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = above[up]
+            node = up
+        return node
+
+    for a, b in links:
+        a, b = root(a), root(b)
+        above[max(a, b)] = min(a, b)
+    return [(node, root(node)) for node in list(above)]
+
+
+def connected_components(links: DataFrame, small: int = SMALL) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is its smallest node.
 
     Each round hangs the neighbours of a node on the smallest of them, first those
     larger than the node, then the others. Minima are aggregated before the
     shuffle, and no neighbour list is ever gathered. Rounds end when no link moves.
+    At most ``small`` links are joined on the driver instead.
     """
     spark = links.sparkSession
     folder = run_folder(spark, "components")
@@ -27,6 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "0")
     before, turn = state(edges), 0
+    if before[0] <= small:
+        return spark.createDataFrame(_joined([(r["a"], r["b"]) for r in edges.collect()]), "node long, component long")
     while before[0]:
         turn += 1
         both = edges.union(edges.select("b", "a"))

@@ -26,6 +26,8 @@ THRESHOLD = 0.8
 #: Rank layers double in height: [0, 1/32), [1/32, 1/16), ...
 FIRST_LAYER = 2.0**-5
 SALTS = 16
+#: A bucket with more texts is split into parts of about this size for its joins.
+PART = 256
 #: Words of the texts that are signed at once; a longer text is signed alone.
 TOGETHER = 50_000
 
@@ -104,14 +106,80 @@ def _row_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def _open_buckets(banded: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several classes, with the bucket's size and its pairs of different classes."""
+    labelled = banded.select("bucket", "text_key", "size").join(classes, "text_key", "left").select(
+        "bucket", "text_key", "size", F.coalesce("class", "text_key").alias("class"), F.coalesce("degree", F.lit(0)).alias("degree"))
+    count = F.col("count")
+    buckets = labelled.groupBy("bucket", "class").count().groupBy("bucket").agg(
+        F.sum(count).alias("n"), ((F.sum(count) * F.sum(count) - F.sum(count * count)) / 2).alias("pairs"))
+    return labelled.join(buckets.where("pairs > 0"), "bucket")
+
+
+def _open_pairs(banded: DataFrame, turn: int, every: bool, threshold: float) -> DataFrame:
+    """Pairs (text_key, leader) of different classes in one bucket: every such pair, or those with its two leaders.
+
+    Sets whose sizes differ too much for the threshold are no pair.
+    """
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    me = F.struct("text_key", "class", "size")
+    if every:
+        led = banded.select("bucket", parts.alias("parts"), me.alias("led"))
+    else:
+        drawn = F.xxhash64("text_key", "bucket", F.lit(turn))
+        led = banded.groupBy("bucket").agg(
+            F.max(parts).alias("parts"), F.array(F.min_by(me, drawn), F.max_by(me, F.struct("degree", drawn))).alias("leaders"))
+        led = led.select("bucket", "parts", F.explode("leaders").alias("led"))
+    led = led.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("salt"), "led")
+    alike = F.least("size", "led.size") / F.greatest("size", "led.size") >= threshold
+    once = F.col("text_key") < F.col("led.text_key") if every else F.lit(True)
+    return (
+        banded.withColumn("salt", F.pmod(F.xxhash64("text_key"), parts).cast("int"))
+        .join(led, ["bucket", "salt"]).where((F.col("class") != F.col("led.class")) & alike & once)
+        .select("text_key", F.col("led.text_key").alias("leader")).distinct()
+    )
+
+
+def _similar(pairs: DataFrame, hashed: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Links (a, b) for the pairs whose exact similarity reaches the threshold."""
+
+    @F.pandas_udf("array<long>")
+    def shingled(words: pd.Series) -> pd.Series:
+        return pd.Series([shingles(w).view(np.int64) for w in words], dtype=object)
+
+    @F.pandas_udf("double")
+    def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
+        out = []
+        for a, b in zip(left, right):
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(common / (len(a) + len(b) - common))
+        return pd.Series(out, dtype="float64")
+
+    # Only texts in some pair carry their shingles to the exact comparison.
+    involved = pairs.select("text_key").union(pairs.select("leader")).distinct()
+    texts = hashed.join(involved, "text_key", "left_semi").groupBy("text_key").agg(F.first("words").alias("words"))
+    texts.select("text_key", shingled("words").alias("set")).write.parquet(folder)
+    texts = pairs.sparkSession.read.parquet(folder)
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("text_key"), F.lit(SALTS)).cast("int"))
+    led = salted.select("leader", "salt").distinct().join(
+        texts.select(F.col("text_key").alias("leader"), F.col("set").alias("leader_set")), "leader")
+    return (
+        salted.join(texts, "text_key").join(led, ["leader", "salt"])
+        .where(jaccard("set", "leader_set") >= threshold)
+        .select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per input row: ``doc_id``, ``row_key``, ``text_key`` and ``class_id``.
 
     ``row_key`` is the hash of the text as it stands, ``text_key`` that of its words,
     and ``class_id`` the smallest text key of the class it belongs to. Texts without words are equal only if they are
     the same text. Copies are folded first, so a text that occurs a million times
-    is compared once. Within a band's bucket each text is compared with the
-    bucket's two leaders; leaders are drawn anew for every band.
+    is compared once. Two texts that share a bucket are compared unless other links
+    already put them in one class. While many such pairs are left, every text meets only
+    two leaders of its bucket, one drawn anew and one with the most links so far,
+    which joins large groups in few comparisons; then all pairs that are left are compared.
     """
     spark = docs.sparkSession
     words = word_hashes(F.col("text"))
@@ -126,51 +194,37 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         for batch in batches:
             seen = batch.drop_duplicates("text_key")
             for _, part in seen.groupby(seen["words"].str.len().cumsum() // TOGETHER):
-                keys = band_keys([shingles(w) for w in part["words"]])
-                yield pd.DataFrame({"text_key": np.repeat(part["text_key"].to_numpy(), BANDS), "bucket": keys.ravel()})
+                sets = [shingles(w) for w in part["words"]]
+                yield pd.DataFrame({"text_key": np.repeat(part["text_key"].to_numpy(), BANDS), "bucket": band_keys(sets).ravel(),
+                                    "size": np.repeat([len(s) for s in sets], BANDS)})
 
-    signed = hashed.where(F.size("words") > 0).select("text_key", "words").mapInPandas(sign, "text_key long, bucket long")
+    signed = hashed.where(F.size("words") > 0).select("text_key", "words").mapInPandas(sign, "text_key long, bucket long, size long")
     signed.distinct().write.parquet(f"{folder}/bands")
     banded = spark.read.parquet(f"{folder}/bands")
-    drawn = F.xxhash64("text_key", "bucket")
-    leaders = (
-        banded.groupBy("bucket")
-        .agg(F.array(F.min_by("text_key", drawn), F.max_by("text_key", drawn)).alias("leaders"), F.count("*").alias("n"))
-        .where("n > 1").select("bucket", F.explode("leaders").alias("leader"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    )
-    pairs = (
-        banded.withColumn("salt", F.pmod(F.xxhash64("text_key"), F.lit(SALTS)).cast("int"))
-        .join(leaders, ["bucket", "salt"]).where("text_key != leader")
-        .select("text_key", "leader").distinct()
-    )
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-
-    # Only texts in some pair carry their words to the exact comparison.
-    involved = pairs.select("text_key").union(pairs.select(F.col("leader"))).distinct()
-    texts = hashed.join(involved, "text_key", "left_semi").groupBy("text_key").agg(F.first("words").alias("words"))
-    texts.write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("text_key"), F.lit(SALTS)).cast("int"))
-    led = salted.select(F.col("leader"), "salt").distinct().join(
-        texts.select(F.col("text_key").alias("leader"), F.col("words").alias("leader_words")), "leader")
-
-    @F.pandas_udf("double")
-    def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = shingles(a), shingles(b)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(common / (len(a) + len(b) - common))
-        return pd.Series(out, dtype="float64")
-
-    links = (
-        salted.join(texts, "text_key").join(led, ["leader", "salt"])
-        .where(jaccard("words", "leader_words") >= threshold)
-        .select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
-    )
-    classes = connected_components(links).select(F.col("node").alias("text_key"), F.col("component"))
+    few = banded.count()
+    classes = spark.createDataFrame([], "text_key long, class long, degree long")
+    links, turn, before = None, 0, 0.0
+    while True:
+        turn += 1
+        _open_buckets(banded, classes).write.parquet(f"{folder}/open-{turn}")
+        banded = spark.read.parquet(f"{folder}/open-{turn}")
+        left = banded.agg(F.sum(F.col("pairs") / F.col("n"))).first()[0]
+        if not left:
+            break
+        last = left <= few or (turn > 2 and left > before / 2)
+        _open_pairs(banded, turn, last, threshold).write.parquet(f"{folder}/pairs-{turn}")
+        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
+        _similar(pairs, hashed, threshold, f"{folder}/texts-{turn}").write.parquet(f"{folder}/links-{turn}")
+        found = spark.read.parquet(f"{folder}/links-{turn}")
+        links = found if links is None else links.union(found)
+        degrees = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
+        connected_components(links).join(degrees, "node").select(
+            F.col("node").alias("text_key"), F.col("component").alias("class"), "degree").write.parquet(f"{folder}/classes-{turn}")
+        classes = spark.read.parquet(f"{folder}/classes-{turn}")
+        if last:
+            break
+        before = left
+    classes = classes.select("text_key", F.col("class").alias("component"))
     return members.join(classes, "text_key", "left").select(
         "doc_id", "row_key", "text_key", F.coalesce("component", "text_key").alias("class_id"))
 
