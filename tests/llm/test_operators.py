@@ -144,3 +144,12 @@ def test_languages_and_licenses(spark):
     assert {(r.text, r.lang_pred) for r in found if r.doc_id == 0 or r.doc_id == 3} == {("the cat and the dog", "en"), ("der Hund und die Katze", "de")}
     assert all(r.lang_pred == "und" and r.score == 0 for r in found if not (r.text or "").strip())
     assert [r.doc_id for r in licenses.find_licenses(docs).where("license = 'MIT'").collect()] == [90]
+
+
+def licenses_of(text):
+    return licenses.all_licenses(text, *licenses.prepare(licenses.TEMPLATES), 0.8)
+
+
+def test_license_statements_wrapped_over_lines():
+    assert licenses_of("# Some module.\n# Released under\n# the MIT License.\nimport os") == {"MIT": 1.0}
+    assert licenses_of(None) == licenses_of("") == licenses_of("under the bridge of the river") == {}

@@ -1,15 +1,19 @@
 """Recognise licence statements by the Dice coefficient over word bigrams.
 
-Every line of a text is normalised and compared with licence templates. Two sets
-of bigrams of sizes a and b can't reach a coefficient t if the smaller one is
-under t / (2 - t) of the larger, so most lines meet no template at all.
+Windows about as long as a licence template slide over the words of the whole
+text, across line breaks. Two sets of bigrams of sizes a and b can't reach a
+coefficient t if the smaller one is under t / (2 - t) of the larger, which bounds
+the windows' lengths, and a text with fewer bigrams of a template is skipped.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Mapping
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,38 +29,102 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 WORD = re.compile(r"[^\W_]+")
-SENTENCE = re.compile(r"\n|(?<=[.!?])\s+(?=[A-Z])")
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
+def bigrams(text: str) -> list[tuple[str, str]]:
     words = WORD.findall(text.lower())
-    return frozenset(zip(words, words[1:]))
-
-
-def best_template(text: str | None, templates: Mapping[str, frozenset], threshold: float) -> tuple[str | None, float]:
-    """The template nearest to any sentence or line of the text, ties to the first name."""
-    best: tuple[float, str | None] = (0.0, None)
-    least = threshold / (2 - threshold)
-    sizes = [len(t) for t in templates.values()]
-    low, high = least * min(sizes, default=0), max(sizes, default=0) / least
-    for part in SENTENCE.split(text or ""):
-        found = bigrams(part)
-        if not low <= len(found) <= high:
-            continue
-        for name, template in templates.items():
-            if least * len(template) <= len(found) <= len(template) / least:
-                dice = 2 * len(found & template) / (len(found) + len(template))
-                if dice >= threshold and dice > best[0]:
-                    best = (dice, name)
-    return best[1], best[0]
-
-
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+    return list(zip(words, words[1:]))
+
+
+@dataclass(frozen=True)
+class Template:
+    """A licence's name, the bigrams of one of its statements, and how many words they run over."""
+
+    name: str
+    grams: frozenset[tuple[str, str]]
+    length: int
+
+
+def _distinct(before: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Number of distinct bigrams among the positions ``at`` in every window, by the window's start."""
+    size = len(before) + 1
+    first = np.maximum(before[at] + 1, np.maximum(at - width + 1, 0))
+    change = np.bincount(first, minlength=size) - np.bincount(at + 1, minlength=size)
+    return np.cumsum(change)[: len(before) - width + 1]
+
+
+def _nearest(before: np.ndarray, hits: np.ndarray, template: Template, least: float) -> tuple[float, float, int, list[int]]:
+    """(weight, similarity, width, starts) of the windows nearest to a template."""
+    best: tuple = (0.0, 0.0, 0, [])
+    at, size = np.flatnonzero(hits), len(template.grams)
+    if len(at) < least * size:
+        return best
+    everywhere = np.arange(len(before))
+    low, high = int(np.ceil(least * size)), int(template.length / least)
+    widths = {template.length, *range(low, high + 1, max(1, template.length // 16))}
+    for width in sorted({min(w, len(before)) for w in widths}):
+        common = _distinct(before, at, width)
+        dice = 2 * common / (_distinct(before, everywhere, width) + size)
+        top = int(dice.argmax())
+        if dice[top] > best[1]:
+            starts = [top]
+            for start in np.flatnonzero(dice == dice[top]).tolist():
+                if start >= starts[-1] + width:
+                    starts.append(start)
+            best = (float(common[top] * dice[top]), float(dice[top]), width, starts)
+    return best
+
+
+def all_licenses(text: str | None, templates: list[Template], places: Mapping[tuple[str, str], list[int]], threshold: float) -> dict[str, float]:
+    """Every licence stated in the text with its highest similarity; each passage counts for its nearest licence only."""
+    grams, least = bigrams(text or ""), threshold / (2 - threshold)
+    shared = Counter(t for gram in set(grams) for t in places.get(gram, ()))
+    near = [t for t, count in sorted(shared.items()) if count >= least * len(templates[t].grams)]
+    found: dict[str, float] = {}
+    if not near:
+        return found
+    last: dict = {}
+    before = np.empty(len(grams), dtype=np.int64)
+    for i, gram in enumerate(grams):
+        before[i] = last.get(gram, -1)
+        last[gram] = i
+    hits = {t: np.fromiter((g in templates[t].grams for g in grams), dtype=bool, count=len(grams)) for t in near}
+    best = {t: _nearest(before, hits[t], templates[t], least) for t in near}
+    while best := {t: b for t, b in best.items() if b[1] >= threshold}:
+        top = max(best, key=lambda t: (best[t][0], best[t][1], -t))
+        _, similarity, width, starts = best[top]
+        name = templates[top].name
+        found[name] = max(similarity, found.get(name, 0.0))
+        taken = np.zeros(len(grams), dtype=bool)
+        for start in starts:
+            taken[start : start + width] = True
+        for t, (_, _, wide, begins) in best.items():
+            hits[t] &= ~taken
+            if any(taken[b : b + wide].any() for b in begins):
+                best[t] = _nearest(before, hits[t], templates[t], least)
+    return found
+
+
+def prepare(templates: Mapping[str, str | tuple[str, ...]]) -> tuple[list[Template], dict[tuple[str, str], list[int]]]:
+    """The templates and, for each bigram, the numbers of those that hold it."""
+    known, places = [], defaultdict(list)
+    for name, texts in sorted(templates.items()):
+        for text in (texts,) if isinstance(texts, str) else texts:
+            grams = bigrams(text)
+            for gram in set(grams):
+                places[gram].append(len(known))
+            known.append(Template(name, frozenset(grams), len(grams)))
+    return known, dict(places)
+
+
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add ``license`` (null if none) and ``similarity`` of each whole text; null texts have none."""
-    known = {name: bigrams(text) for name, text in sorted(templates.items())}
+    shared = docs.sparkSession.sparkContext.broadcast(prepare(templates))
 
     @F.pandas_udf("license string, similarity double")
     def scan(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([best_template(t, known, threshold) for t in texts], columns=["license", "similarity"])
+        found = [all_licenses(t, *shared.value, threshold) for t in texts]
+        best = [max(f.items(), key=lambda x: x[1], default=(None, 0.0)) for f in found]
+        return pd.DataFrame(best, columns=["license", "similarity"])
 
     return docs.withColumn("_found", scan(F.col("text"))).select(*[F.col(f"`{c}`") for c in docs.columns], "_found.license", "_found.similarity")
