@@ -153,3 +153,9 @@ def licenses_of(text):
 def test_license_statements_wrapped_over_lines():
     assert licenses_of("# Some module.\n# Released under\n# the MIT License.\nimport os") == {"MIT": 1.0}
     assert licenses_of(None) == licenses_of("") == licenses_of("under the bridge of the river") == {}
+
+
+def test_every_license_of_a_document(spark):
+    text = "Released under the MIT License.\nOr, at your option:\nLicensed under the Apache License, Version 2.0."
+    found = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(x.license, x.similarity) for x in r.licenses] for r in found] == [[("Apache-2.0", 1.0), ("MIT", 1.0)], []]

@@ -28,6 +28,7 @@ TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+FOUND = "array<struct<license:string,similarity:double>>"
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -118,13 +119,19 @@ def prepare(templates: Mapping[str, str | tuple[str, ...]]) -> tuple[list[Templa
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """Add ``license`` (null if none) and ``similarity`` of each whole text; null texts have none."""
+    """Add ``licenses``, all licences of each whole text with their similarities, the nearest first.
+
+    ``license`` (null if none) and ``similarity`` repeat the nearest one; null texts have none.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(prepare(templates))
 
-    @F.pandas_udf("license string, similarity double")
-    def scan(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(FOUND)
+    def scan(texts: pd.Series) -> pd.Series:
         found = [all_licenses(t, *shared.value, threshold) for t in texts]
-        best = [max(f.items(), key=lambda x: x[1], default=(None, 0.0)) for f in found]
-        return pd.DataFrame(best, columns=["license", "similarity"])
+        ranked = [sorted(f.items(), key=lambda x: (-x[1], x[0])) for f in found]
+        return pd.Series([[{"license": name, "similarity": s} for name, s in r] for r in ranked], dtype=object)
 
-    return docs.withColumn("_found", scan(F.col("text"))).select(*[F.col(f"`{c}`") for c in docs.columns], "_found.license", "_found.similarity")
+    first = F.get("licenses", F.lit(0))
+    return docs.withColumn("licenses", scan(F.col("text"))).select(
+        *[F.col(f"`{c}`") for c in docs.columns], first["license"].alias("license"),
+        F.coalesce(first["similarity"], F.lit(0.0)).alias("similarity"), "licenses")

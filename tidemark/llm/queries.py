@@ -90,5 +90,5 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The licence statement of every document, if it has one."""
+    """The licences that every document states, and the nearest of them."""
     return licenses.find_licenses(read_table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
