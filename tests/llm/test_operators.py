@@ -147,7 +147,7 @@ def test_languages_and_licenses(spark):
 
 
 def licenses_of(text):
-    return licenses.all_licenses(text, *licenses.prepare(licenses.TEMPLATES), 0.8)
+    return licenses.all_licenses(text, *licenses.prepare(licenses.all_templates()), 0.8)
 
 
 def test_license_statements_wrapped_over_lines():
@@ -159,3 +159,10 @@ def test_every_license_of_a_document(spark):
     text = "Released under the MIT License.\nOr, at your option:\nLicensed under the Apache License, Version 2.0."
     found = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
     assert [[(x.license, x.similarity) for x in r.licenses] for r in found] == [[("Apache-2.0", 1.0), ("MIT", 1.0)], []]
+
+
+def test_full_license_texts_and_headers():
+    for name, texts in licenses.all_templates().items():
+        for text in texts:
+            assert licenses_of(f"Copyright 2020 Someone\n\n{text}\n\nimport os")[name] > 0.97, (name, text[:60])
+            assert len(licenses_of(text)) == 1, (name, text[:60], licenses_of(text))

@@ -12,21 +12,65 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Common one-line licence statements by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+_GNU = """This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {license} as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.
+This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {license} for more details."""
+
+
+def _gnu(license: str, version: str, what: str = "program") -> tuple[str, ...]:
+    """The standard file header, its first sentence, and short statements of a GNU licence."""
+    header = _GNU.format(what=what, license=license, version=version)
+    return (header, header[: header.index("This", 5)], f"This work is licensed under the GNU {license}, version {version}.",
+            f"Licensed under the GNU {license} v{version}.")
+
+
+#: Standard file headers and short licence statements by SPDX identifier.
+STATEMENTS = {
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.""",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+        writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+        either express or implied. See the License for the specific language governing permissions and limitations under the License.""",
+    ),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
+    "BSD-3-Clause": (
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Released under the BSD 3-Clause License.",
+    ),
+    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": ("Released under the ISC License.",),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
+    "MIT": ("Released under the MIT License.",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed
+        with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    ),
 }
 FOUND = "array<struct<license:string,similarity:double>>"
 WORD = re.compile(r"[^\W_]+")
@@ -118,12 +162,18 @@ def prepare(templates: Mapping[str, str | tuple[str, ...]]) -> tuple[list[Templa
     return known, dict(places)
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def all_templates() -> dict[str, tuple[str, ...]]:
+    """The short statements and headers together with the full licence texts."""
+    full = {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in files("tidemark.llm").joinpath("license_texts").iterdir()}
+    return {name: (*STATEMENTS.get(name, ()), *((full[name],) if name in full else ())) for name in STATEMENTS.keys() | full.keys()}
+
+
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] | None = None, threshold: float = 0.8) -> DataFrame:
     """Add ``licenses``, all licences of each whole text with their similarities, the nearest first.
 
     ``license`` (null if none) and ``similarity`` repeat the nearest one; null texts have none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(prepare(templates))
+    shared = docs.sparkSession.sparkContext.broadcast(prepare(all_templates() if templates is None else templates))
 
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.Series:
