@@ -166,3 +166,16 @@ def test_full_license_texts_and_headers():
         for text in texts:
             assert licenses_of(f"Copyright 2020 Someone\n\n{text}\n\nimport os")[name] > 0.97, (name, text[:60])
             assert len(licenses_of(text)) == 1, (name, text[:60], licenses_of(text))
+
+
+def test_main_text_takes_every_dense_part():
+    # Made-up pages.
+    told = "A long sentence, with commas, that tells something of the story. "
+    links = "".join(f"<div><span>Item {i}</span></div>" for i in range(12))
+    texts = [(told * n).strip() for n in (9, 5, 3, 1)]
+    page = f"<body><div>{links}</div><div><p>{texts[0]}</div><section><p>{texts[1]}<ul><li>one<li>two</ul></section></body>"
+    assert html_text.main_text(page).split("\n") == [texts[0], texts[1], "one", "two"]
+    page = f"<body><article><p>{texts[0]}</article><article><p>{texts[3]}</article></body>"
+    assert html_text.main_text(page).split("\n") == [texts[0], texts[3]]
+    page = f"<body><main><article><p>{texts[3]}</article><p>{texts[0]}<p>{texts[1]}</main></body>"
+    assert html_text.main_text(page).split("\n") == [texts[3], texts[0], texts[1]]

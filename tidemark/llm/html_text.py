@@ -2,9 +2,10 @@
 
 Text nodes are grouped by their path of open tags. The letters and punctuation
 of all nodes on one path give the path's ratio; ratios are smoothed along the
-tree, so that a short heading or list gains from the paragraphs beside it. The
-subtree that holds the dense paths is the article, and what marks itself as
-navigation, notice, advert, form or comments is left out.
+tree, so that a short heading or list gains from the paragraphs
+beside it. Every block whose score passes the page's threshold is main text; a
+declared article or main part raises the score. What marks itself as navigation,
+notice, advert, form or comments is left out.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections import defaultdict
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ LISTS = frozenset(("ul", "ol", "dl", "table", "select"))
 SCOPES = frozenset(("html", "body", "article", "main", "section", "div", "td", "th", "table", "aside", "nav", "footer", "header", "form"))
 PUNCTUATION = frozenset(".,;:!?…。，、")
 SPACE = re.compile(r"\s+")
+#: Factors of the score within these elements.
+DECLARED = {"article": 4.0, "main": 2.0}
+#: Parts of lists and tables; their texts belong to the element around the whole list.
+LISTED = LISTS | ITEMS.keys() | {"thead", "tbody", "tfoot"}
 
 
 class _Page(HTMLParser):
@@ -94,24 +100,33 @@ class _Page(HTMLParser):
         self._text(data)
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
-    """Ratio of each tag path: text length per node times punctuation, smoothed with its siblings."""
+def block_scores(blocks: list[tuple[tuple[tuple[str, int], ...], str]]) -> np.ndarray:
+    """Score of each block: the geometric mean of its tag path's text and punctuation per node, smoothed within the element around it."""
     length: dict = defaultdict(int)
     marks: dict = defaultdict(int)
     nodes: dict = defaultdict(int)
-    for path, text in blocks:
+    paths = [tuple(tag for tag, _ in path) for path, _ in blocks]
+    for path, (_, text) in zip(paths, blocks):
         length[path] += len(text)
         marks[path] += sum(c in PUNCTUATION for c in text)
         nodes[path] += 1
-    ratio = {p: length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p in length}
-    beside: dict = defaultdict(list)
-    for path, value in ratio.items():
-        beside[path[:-1]].append(value)
-    return {p: (ratio[p] + sum(beside[p[:-1]]) / len(beside[p[:-1]])) / 2 for p in ratio}
-
-
-def main_text(html: str | None, share: float = 0.6) -> str:
-    """The article's blocks in page order, one per line; "" for a page without text."""
+    ratio = np.sqrt([length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p in paths])
+    around, weight, total = [], defaultdict(int), defaultdict(float)
+    for (path, text), value in zip(blocks, ratio):
+        end = len(path) - 1
+        while end > 0 and path[end - 1][0] in LISTED:
+            end -= 1
+        around.append(path[: max(end, 0)])
+        weight[around[-1]] += len(text)
+        total[around[-1]] += value * len(text)
+    return (ratio + [total[a] / weight[a] for a in around]) / 2
+
+
+def main_text(html: str | None) -> str:
+    """The main blocks in page order, one per line; "" for a page without text.
+
+    The threshold is the standard deviation of the page's scores, before declared parts raise them.
+    """
     if not html:
         return ""
     page = _Page()
@@ -121,28 +136,9 @@ def main_text(html: str | None, share: float = 0.6) -> str:
     blocks = [(path, text) for path, text in blocks if text]
     if not blocks:
         return ""
-    tags = [(tuple(t for t, _ in path), text) for path, text in blocks]
-    score = path_scores(tags)
-    weight: dict = defaultdict(float)
-    for (path, _), (names, text) in zip(blocks, tags):
-        for depth in range(len(path) + 1):
-            weight[path[:depth]] += score[names] * len(text)
-    # A declared article is taken as such; else descend while one child holds most of the weight.
-    declared = [p for p in weight if p and p[-1][0] == "article"] or [p for p in weight if p and p[-1][0] == "main"]
-    if declared:
-        best = max(declared, key=lambda p: (weight[p], -len(p)))
-        outer = [p for p in declared if not any(p != q and p[: len(q)] == q for q in declared)]
-        roots = [p for p in outer if weight[p] >= 0.5 * weight[best]]
-    else:
-        root: tuple = ()
-        while True:
-            inner = [p for p in weight if len(p) == len(root) + 1 and p[: len(root)] == root and p[-1][0] not in ("p", "li", "tr", "td", "pre", "blockquote")]
-            top = max(inner, key=weight.__getitem__, default=None)
-            if top is None or weight[top] < share * weight[()]:
-                break
-            root = top
-        roots = [root]
-    return "\n".join(text for path, text in blocks if any(path[: len(r)] == r for r in roots))
+    score = block_scores(blocks)
+    bonus = [max((DECLARED.get(tag, 1.0) for tag, _ in path), default=1.0) for path, _ in blocks]
+    return "\n".join(text for (_, text), passes in zip(blocks, score * bonus >= score.std()) if passes)
 
 
 def extract_text(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:
