@@ -179,3 +179,18 @@ def test_main_text_takes_every_dense_part():
     assert html_text.main_text(page).split("\n") == [texts[0], texts[3]]
     page = f"<body><main><article><p>{texts[3]}</article><p>{texts[0]}<p>{texts[1]}</main></body>"
     assert html_text.main_text(page).split("\n") == [texts[3], texts[0], texts[1]]
+
+
+def test_learned_formats_find_values_with_few_digits_and_names():
+    # Credentials made up for the test.
+    rng = np.random.default_rng(3)
+    key = lambda signs, n: "".join(rng.choice(list(signs), n))
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    model = credentials.train([("access", "AKIA" + key(upper, 16)) for _ in range(200)] + [("assign", key(upper + upper[:26].lower(), 16)) for _ in range(200)])
+    keys = ["ASIA" + key(upper, 16) for _ in range(200)]
+    found = [k for k in keys if model.spans(f"session_key={k} end") == [(12, 32, "format")]]
+    assert len(found) >= 180
+    short = [key(upper + upper[:26].lower(), 16) for _ in range(200)]
+    assert sum(model.spans(f"see {s}.") == [(4, 20, "format")] for s in short) >= 180
+    plain = "INTERNATIONALIZATION incomprehensibilities an-ordinary-long-compound-word-2024 SOME_SETTING_NAME_2 Donaudampfschifffahrt /usr/share/common/files"
+    assert model.spans(plain) == []

@@ -23,7 +23,8 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: A value by itself: "=" only ends a token as padding, so the name in name=value stays apart.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 KINDS = ("assign", "access", "hex", "format")
 END = "$"
 
@@ -31,6 +32,26 @@ END = "$"
 CLASSES = str.maketrans({chr(c): k for chars, k in (
     ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"), ("ABCDEF", "A"), ("GHIJKLMNOPQRSTUVWXYZ", "G"), ("0123456789", "0"), ("+/_.=-", "-"),
 ) for c in map(ord, chars)})
+#: Characters in each class.
+WIDTHS = {"a": 6, "g": 20, "A": 6, "G": 20, "0": 10, "-": 6}
+#: Percent of the letters a to z in running text.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
+    8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1)))
+#: Chance that ordinary words and names go on in the same kind of character, or change to one certain other kind.
+STAY, CHANGE = 0.85, 0.05
+#: A token must be so many times likelier as a credential than as ordinary words.
+ODDS = 10
+
+
+def word_likelihood(text: str) -> float:
+    """Log-probability of a token as ordinary words, numbers and the marks between them."""
+    total, last = 0.0, None
+    for c in text:
+        kind = "0" if c.isdigit() else "-" if not c.isalpha() else "A" if c.isupper() else "a"
+        share = LETTERS[c.lower()] / 100 if c.isalpha() else 1 / WIDTHS[kind]
+        total += math.log(share * (0.25 if last is None else STAY if kind == last else CHANGE))
+        last = kind
+    return total
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -128,7 +149,11 @@ class SecretModel:
     formats: tuple[tuple[FormatAutomaton, float], ...] = ()
 
     def fits(self, token: str) -> bool:
-        return any(automaton.likelihood(token) >= least for automaton, least in self.formats)
+        """Whether a token has a known format and is far likelier in it than as ordinary words."""
+        within = sum(math.log(WIDTHS[c]) for c in token.translate(CLASSES))
+        needed = word_likelihood(token) + within + math.log(ODDS)
+        scores = ((automaton.likelihood(token), least) for automaton, least in self.formats)
+        return any(score >= least and score * (len(token) + 1) >= needed for score, least in scores)
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         text = text or ""
@@ -136,7 +161,7 @@ class SecretModel:
         taken = list(found)
         for m in TOKEN.finditer(text):
             token = m[0]
-            if sum(c.isdigit() for c in token) < 4 or not any(c.isalpha() for c in token):
+            if not any(c.isalpha() for c in token):
                 continue
             if not any(a < m.end() and m.start() < b for a, b, _ in taken) and self.fits(token):
                 found.append((m.start(), m.end(), "format"))
