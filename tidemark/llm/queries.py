@@ -13,6 +13,8 @@ from tidemark.llm import (
     licenses,
     mixing,
     near_duplicates,
+    passages,
+    phrases,
     repeats,
     toxicity,
     vector_search,
@@ -92,3 +94,15 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that every document states, and the nearest of them."""
     return licenses.find_licenses(read_table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best phrases of two to four words of every language."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
+def earlier_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one holds."""
+    found = passages.remove_earlier_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"), "kept")
