@@ -9,13 +9,13 @@ relations are stored in buckets by document, so the merge joins move no rows.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import run_folder
+from tidemark.llm.scratch import ScratchTables
+from tidemark.plans.jobspec import sql_conf
 
 LONGEST = 4
 MIN_COUNT = 30
@@ -23,6 +23,8 @@ TOP = 2000
 #: A phrase is dropped if a longer one has at least this percentage of its occurrences.
 ABSORBED_PERCENT = 80
 SCALE = 2_000_000
+#: Phrases and their ids up to this number, about 100 MB, are sent to every executor.
+BROADCAST_ROWS = 1_000_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Ends a piece; takes a place of its own, so that no phrase reaches across it.
 _STOP = "."
@@ -34,47 +36,41 @@ def tokens(text: Column) -> Column:
     return F.split(F.regexp_replace(lower, r"[.,;:!?\x0A-\x0D]+", f" {_STOP} "), r"[\x20\x09]+")
 
 
+def _side(rows: DataFrame) -> DataFrame:
+    """A stored table as a join's smaller side: sent to every executor only if it has few rows."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, length, f) of all phrases that occur ``min_count`` times, and (lang, n) with all words."""
     spark = docs.sparkSession
-    folder = run_folder(spark, "phrases")
+    tables = ScratchTables(spark, "phrases")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    relations: list[str] = []
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    def relation(rows: DataFrame) -> DataFrame:
-        name = f"occurrences_{uuid.uuid4().hex}"
-        (rows.repartition(buckets, "doc").write.format("parquet").bucketBy(buckets, "doc").sortBy("doc", "at")
-         .option("path", f"{folder}/occurrences-{len(relations) + 1}").saveAsTable(name))
-        relations.append(name)
-        return spark.table(name)
 
     # Documents are numbered before the words are spread; in one step every word would get a number.
     numbered = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.monotonically_increasing_id().alias("doc"))
     words = numbered.select("lang", "doc", F.posexplode(tokens(F.col("text"))).alias("at", "phrase")).where(
         ~F.col("phrase").isin("", _STOP))
-    counts = stored(words.groupBy("lang", "phrase").agg(F.count("*").alias("f")), "words")
-    found = [stored(counts.where(F.col("f") >= min_count).withColumn("id", F.monotonically_increasing_id()), "frequent-1")]
-    places = words.join(found[0], ["lang", "phrase"]).select("doc", "at", "id")
-    for length in range(2, longest + 1):
-        places = relation(places)
-        after = places.select("doc", (F.col("at") - 1).alias("at"), F.col("id").alias("next"))
-        pairs = places.join(after, ["doc", "at"])
-        groups = pairs.groupBy("id", "next").agg(F.count("*").alias("f")).where(F.col("f") >= min_count)
-        # Two phrases that overlap in all but one word each make a longer one.
-        ends = found[-1].select(F.col("id").alias("next"), F.substring_index("phrase", " ", -1).alias("end"))
-        groups = groups.join(found[-1].drop("f"), "id").join(ends, "next").select(
-            F.col("id").alias("first"), "next", "lang", F.concat_ws(" ", "phrase", "end").alias("phrase"), "f",
-            F.monotonically_increasing_id().alias("id"))
-        groups = stored(groups, f"frequent-{length}")
-        found.append(groups.select("lang", "phrase", "f", "id"))
-        places = pairs.withColumnRenamed("id", "first").join(groups.select("first", "next", "id"), ["first", "next"]).select("doc", "at", "id")
-    for name in relations:
-        # The tables are external: this only forgets their names.
-        spark.sql(f"DROP TABLE {name}")
+    counts = tables.store(words.groupBy("lang", "phrase").agg(F.count("*").alias("f")), "words")
+    found = [tables.store(counts.where(F.col("f") >= min_count).withColumn("id", F.monotonically_increasing_id()), "frequent_1")]
+    places = words.join(_side(found[0].drop("f")), ["lang", "phrase"]).select("doc", "at", "id")
+    # Buckets by document serve joins by document and place, if Spark may use them.
+    with sql_conf(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        for length in range(2, longest + 1):
+            places = tables.store(places, f"places_{length - 1}", buckets, "doc", ("doc", "at"))
+            if length > 2:
+                tables.drop(f"places_{length - 2}")
+            after = places.select("doc", (F.col("at") - 1).alias("at"), F.col("id").alias("next"))
+            pairs = places.withColumnRenamed("id", "first").hint("merge").join(after, ["doc", "at"])
+            groups = pairs.groupBy("first", "next").agg(F.count("*").alias("f")).where(F.col("f") >= min_count)
+            # Two phrases that overlap in all but one word each make a longer one.
+            known = found[-1].select("lang", "phrase", "id")
+            ends = known.select(F.col("id").alias("next"), F.substring_index("phrase", " ", -1).alias("end"))
+            groups = groups.join(known.withColumnRenamed("id", "first"), "first").join(ends, "next").select(
+                "first", "next", "lang", F.concat_ws(" ", "phrase", "end").alias("phrase"), "f", F.monotonically_increasing_id().alias("id"))
+            found.append(tables.store(groups, f"frequent_{length}"))
+            places = pairs.join(_side(found[-1].select("first", "next", "id")), ["first", "next"]).select("doc", "at", "id")
+    tables.drop(f"places_{longest - 1}")
     phrases = [rows.select("lang", "phrase", F.lit(n).alias("length"), "f") for n, rows in enumerate(found, 1)]
     return reduce(DataFrame.union, phrases), counts.groupBy("lang").agg(F.sum("f").alias("n"))
 
