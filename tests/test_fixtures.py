@@ -65,6 +65,22 @@ def test_decoding_traps(spark):
     assert all(getattr(got[i], f) is None for i in (3, 5, 6, 7, 11) for f in ("id", "timeField", "amount", "country"))
 
 
+def test_only_whole_objects_decode(spark):
+    # Payloads made up for the test: one object with something around it.
+    end = '{"_end":"1"}'
+    broken = ['{"id":"a"}]', '{"id":"a"}] trailing', '{"id":"a"}],[{"id":"b"}', '{"id":"a"},' + end, '{"id":"a"},' + end + "],[", '{"id":"a"} x', "1", "null", '"a"', '{"id":"a"},', ',{"id":"a"}', "{'id':'a'}"]
+    assert all(r.bad and r.id is None for r in decode(spark, broken).values())
+    whole = ['{"id":"a"}', ' {"id":"a"}\n', '{"id":"a","_end":5}', '{"id":"a","note":"]}"}']
+    assert all(r.id == "a" and not r.bad for r in decode(spark, whole).values())
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Payloads made up for the test.
+    cases = {'{"meta":{"id":1.5},"id":2.50}': "2.50", '{"id":-0}': "-0", '{"id":0}': "0", '{"id":1E2}': "1E2", '{"note":"\\"id\\":7.0","id":7.00}': "7.00",
+             '{"id":123456789012345678901234567890}': "123456789012345678901234567890", '{"id":12}': "12"}
+    assert [r.id for _, r in sorted(decode(spark, list(cases)).items())] == list(cases.values())
+
+
 def test_offset_dates(spark):
     df = spark.createDataFrame(
         [("2015-12-28T07:40:31+0000",), ("2015-12-28T00:30:00+0100",), ("junk",),

@@ -58,19 +58,28 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_variant_fields(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text once into a struct of one VARIANT per declared field.
+# Field of the element that marks the end of a payload.
+END_MARK = "_end"
 
-    The text is read as the only element of an array, so whatever follows the
-    object makes it invalid. Null unless the text is exactly one JSON object.
+
+def _parse_marked(text: Column, schema: T.StructType) -> Column:
+    """The text and an end mark parsed as the elements of one array.
+
+    The mark holds a hash of the text, which no text can hold itself: whatever
+    stands around the object shifts the mark, adds elements or breaks the array.
     """
-    element = T.StructType([T.StructField(f.name, T.VariantType(), True) for f in schema.fields])
-    parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
-        T.ArrayType(element),
+    element = T.StructType([T.StructField(f.name, T.VariantType(), True) for f in schema.fields if f.name != END_MARK])
+    return F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{"' + END_MARK + '":"'), F.xxhash64(text), F.lit('"}]')),
+        T.ArrayType(element.add(END_MARK, T.VariantType())),
         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def _marked_object(parsed: Column, text: Column) -> Column:
+    """The first of exactly two elements if the second is the text's own end mark, else null."""
+    mark = F.try_variant_get(F.get(parsed, F.lit(1)).getField(END_MARK), "$", "string")
+    return F.when((F.size(parsed) == 2) & (mark == F.xxhash64(text).cast("string")), F.get(parsed, F.lit(0)))
 
 
 def is_bad_payload(text: Column, parsed: Column) -> Column:
@@ -78,15 +87,18 @@ def is_bad_payload(text: Column, parsed: Column) -> Column:
     return text.isNull() | (text == F.lit("")) | parsed.isNull()
 
 
-def json_number_literal(text: Column, name: str) -> Column:
-    """Literal text of the number stored under key ``name`` in a JSON object.
+def json_number_literal(text: Column, name: str, value: Column) -> Column:
+    """Literal text of the number ``value`` that a JSON object stores under key ``name``.
 
     The key must open an object member (follow ``{`` or ``,``), so text inside
-    string values, where quotes are escaped, never matches. Only consulted for
-    non-integral numbers read into STRING fields.
+    string values, where quotes are escaped, never matches. Objects inside the
+    object may use the same key; of all its numbers, the first that equals
+    ``value`` counts. Only consulted where the parsed number has lost its spelling.
     """
     pattern = r'[{,]\s*"\Q' + name + r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    number = value.cast("double")
+    spelled = F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda x: x.try_cast("double") == number)
+    return F.get(spelled, F.lit(0))
 
 
 def variant_kind(v: Column) -> Column:
@@ -105,7 +117,8 @@ def typed_candidate(v: Column, kind: Column, dtype: T.DataType, literal: Column
     is_number = is_int | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     if isinstance(dtype, T.StringType):
         as_text = F.try_variant_get(v, "$", "string")
-        number_text = as_text if literal is None else F.when(is_int, as_text).otherwise(literal)
+        # Of the integers only zero has two spellings: 0 and -0.
+        number_text = as_text if literal is None else F.when(is_int & (as_text != "0"), as_text).otherwise(literal)
         return F.when(kind == "STRING", as_text).when(is_number, number_text)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return F.when(is_int, F.try_variant_get(v, "$", dtype.simpleString()))
@@ -153,13 +166,15 @@ def utc_date(ts: Column) -> Column:
 def parse_once(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """``keep``, ``_text`` and ``_json``: the payload parsed exactly once per row.
 
-    The parse is emitted by a one-row generator. Later filters on decoded
+    ``_json`` has one VARIANT per declared field and is null unless the text is
+    exactly one JSON object. The parse is emitted by a one-row generator. Later filters on decoded
     fields (a ``bad`` check, a window's not-null check) then stay above it;
     pushed below a plain projection, each would inline and re-run the parse.
     Filters on the ``keep`` columns still reach the scan.
     """
-    parsed = F.struct(parse_variant_fields(F.col("_text"), schema).alias("_json"))
-    return df.select(*keep, "_text", F.inline(F.array(parsed)))
+    parsed = F.struct(_parse_marked(F.col("_text"), schema).alias("_parsed"))
+    rows = df.select(*keep, "_text", F.inline(F.array(parsed)))
+    return rows.select(*keep, "_text", _marked_object(F.col("_parsed"), F.col("_text")).alias("_json"))
 
 
 def decode_payloads(
@@ -219,7 +234,7 @@ def decode_payloads(
                     F.col("_json").getField(f.name),
                     F.col(f"{s}k"),
                     dtype,
-                    json_number_literal(F.col("_text"), f.name),
+                    json_number_literal(F.col("_text"), f.name, F.try_variant_get(F.col("_json").getField(f.name), "$", "double")),
                 ),
             ).alias(s)
             for f, s, dtype in zip(fields, slots, targets)

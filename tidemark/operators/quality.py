@@ -96,9 +96,10 @@ def time_encodings(messages: DataFrame, value_col: str = "value", field: str = "
         F.schema_of_variant(v).alias("_kind"),
         F.try_variant_get(v, "$", "bigint").alias("_n"),
         F.try_variant_get(v, "$", "string").alias("_s"),
+        F.try_variant_get(v, "$", "double").alias("_d"),
     )
     kind, n, s = F.col("_kind"), F.col("_n"), F.col("_s")
-    fractional = json_number_literal(F.col("_text"), field).rlike(r"[.eE]")
+    fractional = json_number_literal(F.col("_text"), field, F.col("_d")).rlike(r"[.eE]")
     label = (
         F.when(F.col("_text").isNull() | (F.col("_text") == F.lit("")), F.lit("no_payload"))
         .when(F.col("_bad"), F.lit("not_object"))

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.decode import (
     EVENT_SCHEMA_DDL,
     decode_payloads,
-    is_bad_payload,
     offset_text_to_date,
-    parse_variant_fields,
     as_schema,
+    parse_once,
     payload_text,
 )
 from tidemark.functions.encode import encode_messages as encode_events
@@ -81,17 +80,11 @@ def parse_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_offset_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event times sent as ISO text with a numeric offset, as UTC calendar dates."""
-    text = payload_text(F.col("value"))
-    staged = messages(spark, base_dir).select(
-        "partition", "offset", text.alias("_text")
-    ).select(
-        "partition", "offset", "_text",
-        parse_variant_fields(F.col("_text"), as_schema("timeField STRING")).alias("_j"),
-    )
-    v = F.col("_j.timeField")
-    is_text = ~is_bad_payload(F.col("_text"), F.col("_j")) & (F.schema_of_variant(v) == "STRING")
+    texts = messages(spark, base_dir).select("partition", "offset", payload_text(F.col("value")).alias("_text"))
+    parsed = parse_once(texts, as_schema("timeField STRING"), ["partition", "offset"])
+    v = F.col("_json.timeField")
     time_text = F.try_variant_get(v, "$", "string")
-    return staged.where(is_text).select(
+    return parsed.where(F.schema_of_variant(v) == "STRING").select(
         "partition", "offset", time_text.alias("time_text"), offset_text_to_date(time_text).alias("event_date")
     )
 
