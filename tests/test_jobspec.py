@@ -112,15 +112,17 @@ def test_document_sink_replay_overwrites(spark):
     from tidemark.session import run_folder
     from tidemark.streaming.sinks import DocumentSink
 
-    sink = DocumentSink(run_folder(spark, "docs"), "j", ["country"])
-    batch = spark.createDataFrame(
-        [((dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 12)), None, 3)],
-        "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, country STRING, count BIGINT",
-    )
+    sink = DocumentSink(run_folder(spark, "docs"), "j")
+    columns = "doc_id STRING, window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, country STRING, count BIGINT"
+    half_day = (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 12))
+    batch = spark.createDataFrame([("a", half_day, None, 3)], columns)
     sink.write_batch(batch, 0)
     sink.write_batch(batch, 0)
-    docs = sink.read(spark, "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, country STRING, count BIGINT").collect()
-    assert len(docs) == 1 and docs[0].country is None and docs[0]["count"] == 3
+    docs = sink.read(spark, batch.drop("doc_id").schema).collect()
+    assert len(docs) == 1 and docs[0].country is None and docs[0]["count"] == 3 and docs[0].window.start == half_day[0]
+    # A later batch replaces the document of the same id.
+    sink.write_batch(spark.createDataFrame([("a", half_day, None, 4), ("b", half_day, "X", 1)], columns), 1)
+    assert sorted((r.doc_id, r["count"]) for r in sink.read(spark, batch.drop("doc_id").schema).collect()) == [("a", 4), ("b", 1)]
     raw = spark.read.text(f"{sink.root}/batch_id=0").first().value
     assert '"country":null' in raw
 

@@ -8,10 +8,12 @@ watermark has no effect. The streaming form lives in ``tidemark.streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.decode import decode_payloads
 from tidemark.operators.windows import select_fields, window_aggregate
 from tidemark.plans.jobspec import JobSpec, job_sql
+from tidemark.streaming.sinks import ROW_KEY, document_id
 
 
 def decode_for_job(spec: JobSpec, messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -20,10 +22,10 @@ def decode_for_job(spec: JobSpec, messages: DataFrame, keep: tuple[str, ...] = (
     return decoded.where(~decoded["bad"]).drop("bad")
 
 
-def profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
-    """Group by window, dimension fields and key fields; aggregate; select."""
+def aggregate(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
+    """Group by window, dimension fields and key fields; aggregate."""
     with job_sql(spark):
-        aggregated = window_aggregate(
+        return window_aggregate(
             events,
             spec.aggregate_columns(),
             time_col=spec.window_field,
@@ -32,7 +34,20 @@ def profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
             fields=spec.group_by_fields,
             keys=spec.group_by_key_fields,
         )
-        return select_fields(aggregated, spec.select_fields)
+
+
+def profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
+    """The job's window profile with its selected columns."""
+    return select_fields(aggregate(spark, spec, events), spec.select_fields)
+
+
+def keyed_profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
+    """The profile with ``ROW_KEY`` first: a digest of window and grouping values, selected or not."""
+    rows = aggregate(spark, spec, events)
+    grouping = [F.col(c) for c in (*spec.group_by_fields, *spec.group_by_key_fields)]
+    key = document_id(F.lit(spec.job_name), F.col("window"), grouping).alias(ROW_KEY)
+    chosen = [c for c in (spec.select_fields or ("*",))]
+    return rows.select(key, *[F.col(c) for c in chosen])
 
 
 def run_batch_job(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:

@@ -87,6 +87,11 @@ class JobSpec:
             return {"processingTime": f"{int(text)} milliseconds"}
         return {"processingTime": text}
 
+    def trigger_millis(self, spark: SparkSession) -> int:
+        """Length of the trigger interval in milliseconds."""
+        text = self.trigger["processingTime"].replace("'", "")
+        return spark.sql(f"SELECT unix_millis(timestamp'1970-01-01 00:00:00Z' + interval '{text}')").first()[0]
+
     def aggregate_columns(self) -> list[Column]:
         """The job's SQL aggregates as columns; analyse them under ``job_sql``."""
         if not self.aggregations:

@@ -17,18 +17,20 @@ the bounded way to replay an archive or to catch up after downtime. Pass a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.jobs import decode_for_job, profile
+from tidemark.plans.jobs import decode_for_job, keyed_profile
 from tidemark.operators.pivots import crosstab_long
 from tidemark.plans.jobspec import JobSpec, sql_conf
 from tidemark.sources.topic import stream_messages
-from tidemark.streaming.sinks import DocumentSink, SnapshotTable
+from tidemark.streaming.sinks import INDEX_FORMAT, ROW_KEY, DocumentSink, SnapshotTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,8 +52,13 @@ class StreamSource:
     format: str = "parquet"
     options: Mapping[str, str] | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return stream_messages(spark, self.location, format=self.format, options=self.options)
+    def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
+        """Records of ``topic``, or all that the source holds."""
+        options = dict(self.options or {})
+        if topic and self.format == "kafka" and not {"subscribe", "subscribePattern", "assign"} & set(options):
+            options["subscribe"] = topic
+        records = stream_messages(spark, self.location, format=self.format, options=options)
+        return records.where(F.col("topic") == topic) if topic else records
 
 
 def table_as_stream(base_dir: str, table: str = "messages", **options: str) -> StreamSource:
@@ -85,20 +92,14 @@ def folder_as_stream(folder: str, files_per_batch: int | None = None) -> StreamS
 
 
 def event_stream(spark: SparkSession, spec: JobSpec, source: StreamSource, keep=()) -> DataFrame:
-    """Decoded, well-formed events of the job's schema as a stream."""
-    return decode_for_job(spec, source.read(spark), keep=tuple(keep))
+    """Decoded, well-formed events of the job's own topic and schema as a stream."""
+    return decode_for_job(spec, source.read(spark, spec.kafka_topic), keep=tuple(keep))
 
 
 def watermarked_profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
-    """The job's window profile with the watermark on its event-time field."""
+    """The job's keyed window profile with the watermark on its event-time field."""
     marked = events.withWatermark(spec.watermark_field, spec.watermark_duration)
-    return profile(spark, spec, marked)
-
-
-def output_keys(spec: JobSpec, columns: Sequence[str]) -> list[str]:
-    """Columns identifying a result row: window (or its bounds) and grouping fields."""
-    grouping = {c.lower() for c in (*spec.group_by_fields, *spec.group_by_key_fields)}
-    return [c for c in columns if c in ("window", "start", "end") or c.lower() in grouping]
+    return keyed_profile(spark, spec, marked)
 
 
 def run_until_caught_up(
@@ -126,7 +127,7 @@ def run_until_caught_up(
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     if state_store == "rocksdb":
         settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
-    bounded = trigger is None or trigger.get("availableNow", False)
+    bounded = trigger is None or bool(trigger.get("availableNow"))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if settings and spark is not None:
         with sql_conf(spark, settings):
@@ -141,22 +142,43 @@ def run_until_caught_up(
     return query
 
 
-def metrics_sink(spec: JobSpec, result: DataFrame, target: str, checkpoint: str, keys: Sequence[str]):
-    """The writer for the job's metrics, chosen by output mode and format.
+def finish_replay(query: StreamingQuery, append: bool) -> None:
+    """Let a paced query work through what its source holds now, then stop it.
+
+    Append output needs the batches after the last record, which close windows.
+    The other modes are done once a batch reached the source's end, and needn't sit
+    out another interval. File sources must not limit the files of a batch.
+    """
+    if append:
+        query.processAllAvailable()
+    else:
+        # Sources that can't tell how far they reach, such as folders, say so with the text "None".
+        while query.isActive and not (query.lastProgress and all(
+                s.latestOffset in (None, "None", s.endOffset) for s in query.lastProgress.sources)):
+            time.sleep(0.1)
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def metrics_sink(spec: JobSpec, result: DataFrame, target: str, checkpoint: str):
+    """The writer for the job's metrics, chosen by output format and mode.
 
-    * append to ``es``: one document per row with a repeatable id.
+    * ``es``, any mode: one document per row with a repeatable id, so an updated
+      or recomputed row replaces its older document.
     * append to a file format: Spark's exactly-once file sink.
-    * update: upsert into a snapshot table keyed by window and grouping fields.
-    * complete: the whole result replaces the table's contents each batch.
+    * update to a file format: upsert into a snapshot table.
+    * complete to a file format: the whole result replaces the table's contents each batch.
     """
     mode = spec.output_mode
     writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    if mode == "append" and spec.output_format == "es":
-        sink = DocumentSink(target, spec.job_name, [k for k in keys if k != "window"])
+    if spec.output_format == INDEX_FORMAT:
+        sink = DocumentSink(target, spec.job_name, resource=spec.output_start)
         return writer.foreachBatch(sink.write_batch), sink
     if mode == "append":
-        return writer.format(spec.output_format).option("path", target), None
-    table = SnapshotTable(target, keys=keys, mode=mode)
+        plain = result.drop(ROW_KEY).writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+        return plain.format(spec.output_format).option("path", target), None
+    table = SnapshotTable(target, keys=[ROW_KEY], mode=mode, format=spec.output_format)
     return writer.foreachBatch(table.write_batch), table
 
 
@@ -181,16 +203,15 @@ def run_stream_job(
     """
     events = event_stream(spark, spec, source)
     result = watermarked_profile(spark, spec, events)
-    keys = output_keys(spec, result.columns)
     base = f"{work_dir.rstrip('/')}/{spec.job_name}"
     checkpoint = f"{work_dir.rstrip('/')}/{(spec.check_point_location or spec.job_name).strip('/')}"
     target = f"{base}/{(spec.output_start or 'metrics').strip('/')}"
-    writer, sink = metrics_sink(spec, result, target, f"{checkpoint}/metrics", keys)
+    writer, sink = metrics_sink(spec, result, target, f"{checkpoint}/metrics")
     query = run_until_caught_up(
         writer, trigger=trigger, state_partitions=state_partitions, state_store=state_store,
         single_operator=True, spark=spark,
     )
-    out = {"job": spec.job_name, "target": target, "sink": sink, "schema": result.schema,
+    out = {"job": spec.job_name, "target": target, "sink": sink, "schema": result.schema, "format": spec.output_format,
            "query": query, "stats": None, "stats_query": None}
     if spec.has_crosstab and with_crosstab:
         stats_target = f"{base}/{(spec.output_start_stats or 'stats').strip('/')}"
@@ -202,18 +223,15 @@ def run_stream_job(
 
 
 def read_metrics(spark: SparkSession, run: dict) -> DataFrame:
-    """Read back what a stream job wrote to its metrics target."""
-    sink = run["sink"]
+    """Read back what a stream job wrote to its metrics target, without the row keys."""
+    sink, keyed = run["sink"], run["schema"]
+    schema = T.StructType([f for f in keyed.fields if f.name != ROW_KEY])
     if isinstance(sink, DocumentSink):
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in run["schema"].fields)
-        docs = sink.read(spark, ddl)
-        return docs.select(*[f.name for f in run["schema"].fields])
+        return sink.read(spark, schema).select(*[F.col(f"`{f.name}`") for f in schema.fields])
     if isinstance(sink, SnapshotTable):
-        table = sink.read(spark)
-        if table is None:
-            return spark.createDataFrame([], run["schema"])
-        return table
-    return spark.read.schema(run["schema"]).parquet(run["target"])
+        table = sink.read(spark, keyed)
+        return spark.createDataFrame([], schema) if table is None else table.drop(ROW_KEY)
+    return spark.read.schema(schema).format(run["format"]).load(run["target"])
 
 
 def run_stream_crosstab(

@@ -7,20 +7,27 @@ replaces that folder as a whole, so a replay rewrites the same result:
 * ``SnapshotTable`` keeps a keyed table (update mode upserts, complete mode
   rewrites). Batch ``n``'s snapshot is derived only from snapshot ``n-1`` and
   batch ``n``'s rows; readers take the newest finished snapshot.
-* ``DocumentSink`` writes one JSON document per row with a repeatable id, the
-  file-backed stand-in for a search index (the index connector takes the same
-  ``doc_id`` as its document id, so a replay overwrites instead of duplicating).
+* ``DocumentSink`` writes one document per row with a repeatable id to a search
+  index, so a replay overwrites instead of duplicating. A folder of JSON
+  documents takes the index's place while it can't be reached.
+
+Rows come with ``ROW_KEY``, their identity, whatever other columns a job selects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SNAPSHOT_PREFIX = "batch_id="
+ROW_KEY = "doc_id"
+
+log = logging.getLogger(__name__)
 
 # Timestamps in documents carry an explicit UTC offset.
 DOC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -53,40 +60,51 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
 
 
 class SnapshotTable:
-    """A keyed table rewritten per micro-batch, idempotent per batch id."""
+    """A keyed table rewritten per micro-batch in any file format, idempotent per batch id."""
 
-    def __init__(self, root: str, keys: Sequence[str] = (), mode: str = "update"):
+    def __init__(self, root: str, keys: Sequence[str] = (), mode: str = "update", format: str = "parquet"):
         if mode not in ("update", "complete"):
             raise ValueError("snapshot tables take update or complete output")
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.mode = mode
+        self.format = format
 
     def _path(self, batch_id: int) -> str:
         return f"{self.root}/{SNAPSHOT_PREFIX}{batch_id}"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if self.mode == "complete":
-            result = batch
-        else:
-            if batch.isEmpty():
-                # Nothing changed: the newest earlier snapshot stays current.
-                return
-            earlier = [b for b in finished_snapshots(spark, self.root) if b < batch_id]
-            if earlier:
-                previous = spark.read.parquet(self._path(earlier[-1]))
-                kept = previous.join(batch, null_safe_match(previous, batch, self.keys), "left_anti")
-                result = kept.unionByName(batch)
-            else:
-                result = batch
-        result.write.mode("overwrite").parquet(self._path(batch_id))
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
+            self._write(batch, batch_id)
+            return
+        # The batch is looked at three times; its aggregate runs once.
+        batch.persist()
+        try:
+            # If nothing changed, the newest earlier snapshot stays current.
+            if not batch.isEmpty():
+                self._write(self._merged(batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").format(self.format).save(self._path(batch_id))
+
+    def _merged(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        earlier = [b for b in finished_snapshots(spark, self.root) if b < batch_id]
+        if not earlier:
+            return batch
+        previous = spark.read.format(self.format).schema(batch.schema).load(self._path(earlier[-1]))
+        kept = previous.join(batch, null_safe_match(previous, batch, self.keys), "left_anti")
+        return kept.unionByName(batch)
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
+        """The newest finished snapshot; formats without a schema of their own need ``schema``."""
         done = finished_snapshots(spark, self.root)
         if not done:
             return None
-        return spark.read.parquet(self._path(done[-1]))
+        reader = spark.read.format(self.format)
+        return (reader.schema(schema) if schema else reader).load(self._path(done[-1]))
 
 
 def document_id(job_name: Column, window: Column, keys: Sequence[Column]) -> Column:
@@ -104,32 +122,56 @@ def document_id(job_name: Column, window: Column, keys: Sequence[Column]) -> Col
     return F.sha2(F.to_json(ident, {"ignoreNullFields": "false"}), 256)
 
 
+INDEX_FORMAT = "es"
+
+
+def index_options(resource: str) -> dict[str, str]:
+    """Options of the index connector: the row's key is the document's id, and null fields are written."""
+    return {
+        "es.resource": resource,
+        "es.mapping.id": ROW_KEY,
+        "es.write.operation": "index",
+        "es.spark.dataframe.write.null": "true",
+    }
+
+
 class DocumentSink:
-    """Metric documents as JSON lines, one folder per batch id (replays overwrite)."""
+    """Documents for a search index: one folder of JSON lines per batch id, then the index itself.
+
+    The folder is written first and holds every document, so nothing is lost
+    while the index is away; a batch that the index doesn't take is logged and
+    stays in the folder. Documents of equal id replace each other in both.
+    ``resource`` names the index; without it only the folder is written.
+    """
 
-    def __init__(self, root: str, job_name: str, key_cols: Sequence[str]):
+    def __init__(self, root: str, job_name: str, resource: str | None = None, options: Mapping[str, str] | None = None):
         self.root = root.rstrip("/")
         self.job_name = job_name
-        self.key_cols = list(key_cols)
+        self.resource = resource
+        self.options = dict(options or {})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """One JSON line per metrics row: ``doc_id``, ``job_name``, then every column (nulls kept)."""
-        doc_id = document_id(F.lit(self.job_name), F.col("window"), [F.col(k) for k in self.key_cols])
-        line = F.to_json(
-            F.struct(doc_id.alias("doc_id"), F.lit(self.job_name).alias("job_name"), *batch.columns),
-            {"ignoreNullFields": "false", "timestampFormat": DOC_TIME_FORMAT},
-        )
-        batch.select(line.alias("value")).write.mode("overwrite").text(
-            f"{self.root}/{SNAPSHOT_PREFIX}{batch_id}"
-        )
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All documents written so far, parsed with the metrics schema (none: empty)."""
-        full = f"doc_id STRING, job_name STRING, {schema}"
+        """One document per row: ``doc_id``, ``job_name``, then every column (nulls kept)."""
+        docs = batch.select(ROW_KEY, F.lit(self.job_name).alias("job_name"), *[F.col(f"`{c}`") for c in batch.columns if c != ROW_KEY])
+        line = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampFormat": DOC_TIME_FORMAT})
+        folder = f"{self.root}/{SNAPSHOT_PREFIX}{batch_id}"
+        docs.select(line.alias("value")).write.mode("overwrite").text(folder)
+        if self.resource:
+            written = _read_documents(batch.sparkSession, docs.schema).json(folder)
+            try:
+                written.write.format(INDEX_FORMAT).options(**index_options(self.resource), **self.options).mode("append").save()
+            except Exception as error:  # a missing connector, or an index that doesn't answer
+                log.warning("index %s took no documents of batch %s, they stay in %s: %s", self.resource, batch_id, folder, str(error)[:200])
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The newest document of every id, with the metrics schema."""
+        full = T.StructType([T.StructField(ROW_KEY, T.StringType()), T.StructField("job_name", T.StringType()), *schema.fields])
         if not finished_snapshots(spark, self.root):
             return spark.createDataFrame([], full)
-        return (
-            spark.read.schema(full)
-            .option("timestampFormat", DOC_TIME_FORMAT)
-            .json(f"{self.root}/{SNAPSHOT_PREFIX}*")
-        )
+        docs = _read_documents(spark, full).option("basePath", self.root).json(f"{self.root}/{SNAPSHOT_PREFIX}*")
+        newest = docs.groupBy(ROW_KEY).agg(F.max_by(F.struct(*[f"`{f.name}`" for f in full.fields[1:]]), "batch_id").alias("doc"))
+        return newest.select(ROW_KEY, "doc.*")
+
+
+def _read_documents(spark: SparkSession, schema: T.StructType):
+    return spark.read.schema(schema).option("timestampFormat", DOC_TIME_FORMAT)
