@@ -44,30 +44,24 @@ def decoded_messages(spark: SparkSession, base_dir: str, keep=ENVELOPE) -> DataF
     return decode_payloads(messages(spark, base_dir), EVENT_SCHEMA_DDL, keep=keep)
 
 
-def write_events_tables(decoded_with_raw: DataFrame, events_path: str, quarantine_path: str) -> None:
-    """Land decoded events, and bad records with their raw payload apart.
+def write_decoded(decoded_with_raw: DataFrame, path: str) -> DataFrame:
+    """Land decoded records in one pass, dealt by ``bad``, and return them without their raw payload.
 
-    The decoded rows are kept (memory, spilling to disk) for the two writes,
-    so payloads are parsed once; a lost executor's blocks are recomputed.
+    The part ``bad=true`` is the quarantine: only there ``raw_value`` is kept.
     """
-    decoded_with_raw.persist()
-    try:
-        decoded_with_raw.drop("raw_value").write.mode("overwrite").parquet(events_path)
-        decoded_with_raw.where(F.col("bad")).select(*ENVELOPE, "raw_value").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-    finally:
-        decoded_with_raw.unpersist()
+    raw = F.when(F.col("bad"), F.col("raw_value")).alias("raw_value")
+    rows = decoded_with_raw.select(*[c for c in decoded_with_raw.columns if c != "raw_value"], raw)
+    rows.write.partitionBy("bad").parquet(path)
+    columns = [c for c in rows.columns if c != "raw_value"]
+    return decoded_with_raw.sparkSession.read.schema(rows.schema).parquet(path).select(*columns)
 
 
 def messages_to_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decode every record into a typed event row; bad records go to a quarantine table."""
+    """Decode every record into a typed event row; bad records go to a quarantine with their raw payload."""
     decoded = decode_payloads(
         messages(spark, base_dir), EVENT_SCHEMA_DDL, keep=ENVELOPE, raw_col="raw_value"
     )
-    folder = run_folder(spark, "messages_to_events")
-    write_events_tables(decoded, f"{folder}/events", f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/events")
+    return write_decoded(decoded, f"{run_folder(spark, 'messages_to_events')}/events")
 
 
 def parse_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
