@@ -18,14 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.scratch import ScratchTables
 from tidemark.llm.words import mix, shingles, word_hashes
-from tidemark.session import run_folder
 
 BANDS, ROWS = 20, 5
 THRESHOLD = 0.8
 #: Rank layers double in height: [0, 1/32), [1/32, 1/16), ...
 FIRST_LAYER = 2.0**-5
 SALTS = 16
+#: Bits of each signature coordinate that a text's sketch keeps, 16 coordinates to a number.
+SKETCH_BITS, SKETCHED = 4, -(-BANDS * ROWS // 16)
+#: Pairs whose sketches differ in more of the 100 coordinates aren't compared. At a
+#: similarity of 0.8, 19 differ on average; more than 35 do in about 1 pair of 50,000.
+SKETCH_MISSES = 35
 #: A bucket with more texts is split into parts of about this size for its joins.
 PART = 256
 #: Words of the texts that are signed at once; a longer text is signed alone.
@@ -93,36 +98,57 @@ def signature(elements: np.ndarray, size: int, weights: np.ndarray | None = None
     return signatures([elements], size, None if weights is None else [weights])[0]
 
 
-def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
-    """One key for each set and band."""
-    values = signatures(sets, bands * rows).reshape(len(sets), bands, rows)
-    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
+def band_keys(values: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+    """One key for each signature and band."""
+    values = values.reshape(len(values), bands, rows)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(values), 1))
     for i in range(rows):
         keys = mix(keys + values[:, :, i])
     return keys.view(np.int64)
 
 
+def sketches(values: np.ndarray) -> np.ndarray:
+    """The top bits of every coordinate of each signature, packed into a few numbers."""
+    # The low bits of a dart name its coordinate, so they are the same in all texts.
+    top = np.zeros((len(values), SKETCHED * 16), dtype=np.uint64)
+    top[:, : values.shape[1]] = values >> np.uint64(64 - SKETCH_BITS)
+    shifts = np.arange(16, dtype=np.uint64) * np.uint64(SKETCH_BITS)
+    return np.bitwise_or.reduce(top.reshape(len(values), SKETCHED, 16) << shifts, axis=2).view(np.int64)
+
+
+def _misses(left: str, right: str) -> Column:
+    """Coordinates in which two sketches differ."""
+    total = F.lit(0)
+    for i in range(SKETCHED):
+        apart = F.get(F.col(left), F.lit(i)).bitwiseXOR(F.get(F.col(right), F.lit(i)))
+        pairs = apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
+        total = total + F.bit_count(pairs.bitwiseOR(F.shiftrightunsigned(pairs, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
 def _row_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def _open_buckets(banded: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of buckets that hold several classes, with the bucket's size and its pairs of different classes."""
-    labelled = banded.select("bucket", "text_key", "size").join(classes, "text_key", "left").select(
-        "bucket", "text_key", "size", F.coalesce("class", "text_key").alias("class"), F.coalesce("degree", F.lit(0)).alias("degree"))
+    known = [c for c in ("bucket", "text_key", "size", "sketch") if c in banded.columns]
+    labelled = banded.select(*known).join(classes, "text_key", "left").select(
+        *known, F.coalesce("class", "text_key").alias("class"), F.coalesce("degree", F.lit(0)).alias("degree"))
     count = F.col("count")
     buckets = labelled.groupBy("bucket", "class").count().groupBy("bucket").agg(
         F.sum(count).alias("n"), ((F.sum(count) * F.sum(count) - F.sum(count * count)) / 2).alias("pairs"))
     return labelled.join(buckets.where("pairs > 0"), "bucket")
 
 
-def _open_pairs(banded: DataFrame, turn: int, every: bool, threshold: float) -> DataFrame:
+def _open_pairs(banded: DataFrame, turn: int, every: bool, threshold: float, misses: int | None) -> DataFrame:
     """Pairs (text_key, leader) of different classes in one bucket: every such pair, or those with its two leaders.
 
-    Sets whose sizes differ too much for the threshold are no pair.
+    Sets whose sizes differ too much for the threshold are no pair, nor are those
+    whose sketches differ in more than ``misses`` coordinates, if given.
     """
     parts = F.ceil(F.col("n") / PART).cast("int")
-    me = F.struct("text_key", "class", "size")
+    me = F.struct("text_key", "class", "size", "sketch")
     if every:
         led = banded.select("bucket", parts.alias("parts"), me.alias("led"))
     else:
@@ -132,6 +158,8 @@ def _open_pairs(banded: DataFrame, turn: int, every: bool, threshold: float) ->
         led = led.select("bucket", "parts", F.explode("leaders").alias("led"))
     led = led.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("salt"), "led")
     alike = F.least("size", "led.size") / F.greatest("size", "led.size") >= threshold
+    if misses is not None:
+        alike = alike & (_misses("sketch", "led.sketch") <= misses)
     once = F.col("text_key") < F.col("led.text_key") if every else F.lit(True)
     return (
         banded.withColumn("salt", F.pmod(F.xxhash64("text_key"), parts).cast("int"))
@@ -140,13 +168,20 @@ def _open_pairs(banded: DataFrame, turn: int, every: bool, threshold: float) ->
     )
 
 
-def _similar(pairs: DataFrame, hashed: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """Links (a, b) for the pairs whose exact similarity reaches the threshold."""
+def _shingle_sets(hashed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text_key`` and ``set``, the shingles, of the wanted texts."""
 
     @F.pandas_udf("array<long>")
     def shingled(words: pd.Series) -> pd.Series:
         return pd.Series([shingles(w).view(np.int64) for w in words], dtype=object)
 
+    texts = hashed.join(wanted.select("text_key").distinct(), "text_key", "left_semi").groupBy("text_key").agg(F.first("words").alias("words"))
+    return texts.select("text_key", shingled("words").alias("set"))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) for the pairs whose exact similarity reaches the threshold."""
+
     @F.pandas_udf("double")
     def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -155,11 +190,6 @@ def _similar(pairs: DataFrame, hashed: DataFrame, threshold: float, folder: str)
             out.append(common / (len(a) + len(b) - common))
         return pd.Series(out, dtype="float64")
 
-    # Only texts in some pair carry their shingles to the exact comparison.
-    involved = pairs.select("text_key").union(pairs.select("leader")).distinct()
-    texts = hashed.join(involved, "text_key", "left_semi").groupBy("text_key").agg(F.first("words").alias("words"))
-    texts.select("text_key", shingled("words").alias("set")).write.parquet(folder)
-    texts = pairs.sparkSession.read.parquet(folder)
     salted = pairs.withColumn("salt", F.pmod(F.xxhash64("text_key"), F.lit(SALTS)).cast("int"))
     led = salted.select("leader", "salt").distinct().join(
         texts.select(F.col("text_key").alias("leader"), F.col("set").alias("leader_set")), "leader")
@@ -170,57 +200,67 @@ def _similar(pairs: DataFrame, hashed: DataFrame, threshold: float, folder: str)
     )
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, misses: int | None = SKETCH_MISSES) -> DataFrame:
     """One row per input row: ``doc_id``, ``row_key``, ``text_key`` and ``class_id``.
 
     ``row_key`` is the hash of the text as it stands, ``text_key`` that of its words,
     and ``class_id`` the smallest text key of the class it belongs to. Texts without words are equal only if they are
     the same text. Copies are folded first, so a text that occurs a million times
     is compared once. Two texts that share a bucket are compared unless other links
-    already put them in one class. While many such pairs are left, every text meets only
+    already put them in one class, or their signatures show that they can't be similar
+    enough (``misses``; None compares them all). While many such pairs are left, every text meets only
     two leaders of its bucket, one drawn anew and one with the most links so far,
     which joins large groups in few comparisons; then all pairs that are left are compared.
     """
     spark = docs.sparkSession
     words = word_hashes(F.col("text"))
-    folder = run_folder(spark, "near-duplicates")
+    tables = ScratchTables(spark, "near_duplicates")
     hashed = docs.select("doc_id", "text", words.alias("words"))
     key = F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64(F.coalesce("text", F.lit("")), F.lit(1)))
-    hashed.select("doc_id", _row_key().alias("row_key"), key.alias("text_key"), "words").write.parquet(f"{folder}/words")
-    hashed = spark.read.parquet(f"{folder}/words")
-    members = hashed.select("doc_id", "row_key", "text_key")
+    hashed = hashed.select("doc_id", _row_key().alias("row_key"), key.alias("text_key"), "words")
+    members = tables.store(hashed.select("doc_id", "row_key", "text_key"), "members")
+    hashed = hashed.select("text_key", "words")
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = batch.drop_duplicates("text_key")
             for _, part in seen.groupby(seen["words"].str.len().cumsum() // TOGETHER):
                 sets = [shingles(w) for w in part["words"]]
-                yield pd.DataFrame({"text_key": np.repeat(part["text_key"].to_numpy(), BANDS), "bucket": band_keys(sets).ravel(),
-                                    "size": np.repeat([len(s) for s in sets], BANDS)})
-
-    signed = hashed.where(F.size("words") > 0).select("text_key", "words").mapInPandas(sign, "text_key long, bucket long, size long")
-    signed.distinct().write.parquet(f"{folder}/bands")
-    banded = spark.read.parquet(f"{folder}/bands")
+                values = signatures(sets, BANDS * ROWS)
+                # One row of each text carries its sketch.
+                first = [x for sketch in sketches(values) for x in (sketch, *[None] * (BANDS - 1))]
+                yield pd.DataFrame({"text_key": np.repeat(part["text_key"].to_numpy(), BANDS), "bucket": band_keys(values).ravel(),
+                                    "size": np.repeat([len(s) for s in sets], BANDS), "sketch": pd.Series(first, dtype=object)})
+
+    signed = hashed.where(F.size("words") > 0).mapInPandas(sign, "text_key long, bucket long, size long, sketch array<long>")
+    banded = tables.store(signed.distinct(), "bands")
     few = banded.count()
+    sketched = banded.where("sketch IS NOT NULL").select("text_key", "sketch").dropDuplicates(["text_key"])
+    banded = banded.drop("sketch")
     classes = spark.createDataFrame([], "text_key long, class long, degree long")
     links, turn, before = None, 0, 0.0
     while True:
         turn += 1
-        _open_buckets(banded, classes).write.parquet(f"{folder}/open-{turn}")
-        banded = spark.read.parquet(f"{folder}/open-{turn}")
+        open_rows = _open_buckets(banded, classes)
+        if turn == 1:
+            # Only texts that share a bucket with others carry their sketch along.
+            open_rows = open_rows.join(sketched, "text_key")
+        banded = tables.store(open_rows, f"open_{turn}")
+        tables.drop("bands" if turn == 1 else f"open_{turn - 1}")
         left = banded.agg(F.sum(F.col("pairs") / F.col("n"))).first()[0]
         if not left:
             break
+        if turn == 1:
+            # Later turns compare no other texts than the first.
+            texts = tables.store(_shingle_sets(hashed, banded), "texts")
         last = left <= few or (turn > 2 and left > before / 2)
-        _open_pairs(banded, turn, last, threshold).write.parquet(f"{folder}/pairs-{turn}")
-        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
-        _similar(pairs, hashed, threshold, f"{folder}/texts-{turn}").write.parquet(f"{folder}/links-{turn}")
-        found = spark.read.parquet(f"{folder}/links-{turn}")
+        pairs = tables.store(_open_pairs(banded, turn, last, threshold, misses), f"pairs_{turn}")
+        found = tables.store(_similar(pairs, texts, threshold), f"links_{turn}")
+        tables.drop(f"pairs_{turn}")
         links = found if links is None else links.union(found)
         degrees = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
-        connected_components(links).join(degrees, "node").select(
-            F.col("node").alias("text_key"), F.col("component").alias("class"), "degree").write.parquet(f"{folder}/classes-{turn}")
-        classes = spark.read.parquet(f"{folder}/classes-{turn}")
+        classes = tables.store(connected_components(links).join(degrees, "node").select(
+            F.col("node").alias("text_key"), F.col("component").alias("class"), "degree"), f"classes_{turn}")
         if last:
             break
         before = left
