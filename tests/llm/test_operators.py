@@ -194,3 +194,17 @@ def test_learned_formats_find_values_with_few_digits_and_names():
     assert sum(model.spans(f"see {s}.") == [(4, 20, "format")] for s in short) >= 180
     plain = "INTERNATIONALIZATION incomprehensibilities an-ordinary-long-compound-word-2024 SOME_SETTING_NAME_2 Donaudampfschifffahrt /usr/share/common/files"
     assert model.spans(plain) == []
+
+
+def test_sketches_tell_similar_texts_from_others():
+    ids = mix(np.arange(1, 1001, dtype=np.uint64))
+    values = near_duplicates.signatures([ids[:900], ids[100:], ids[500:]], near_duplicates.BANDS * near_duplicates.ROWS)
+    sketch = near_duplicates.sketches(values).view(np.uint64)
+    fields = lambda row: np.concatenate([(row >> np.uint64(4 * i)) & np.uint64(15) for i in range(16)])
+    misses = lambda a, b: int((fields(sketch[a]) != fields(sketch[b])).sum())
+    # Similarities of 0.8 and 0.4.
+    assert misses(0, 1) <= near_duplicates.SKETCH_MISSES < misses(0, 2)
+
+
+def test_training_and_scoring_split_words_alike():
+    assert toxicity.WORD.findall("हिन्दी, a1b c_d") == ["हिन्दी", "a", "b", "c", "d"]

@@ -30,7 +30,7 @@ def _held_out(parts: int, part: int) -> Column:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled two thirds that aren't held out."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
-    known = docs.where(~_held_out(3, 1)).join(labels.select("doc_id", "toxic"), "doc_id")
+    known = toxicity.labelled_texts(docs, labels.where(~_held_out(3, 1)))
     scored = toxicity.score_texts(docs.select("doc_id", "text"), toxicity.fit(known), "score")
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -8,16 +8,20 @@ mention of a group therefore moves the score no more than a neutral noun does.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+from tidemark.llm.scratch import ScratchTables
+
+#: Letters with their combining marks, in training and scoring alike.
+WORD = regex.compile(r"[\p{L}\p{M}]+")
+MAX_ROWS = 50_000
 
 #: Nouns that name people; each set holds one neutral noun as its anchor.
 IDENTITY_TERMS = (
@@ -101,7 +105,20 @@ def train(texts: list[frozenset[str]], labels: list[int], copies: list[int] | No
     return ToxicityModel({t: float(w[i]) for t, i in column.items() if w[i]}, float(b))
 
 
-def fit(labelled: DataFrame, max_rows: int = 50_000, max_words: int = 500, min_docs: int = 3, min_z: float = 5.0) -> ToxicityModel:
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """``text`` and ``toxic`` of about ``max_rows`` labelled documents, drawn by id.
+
+    Labels are drawn before they meet their texts. The draw is small enough to be
+    sent to every executor, so no text is shuffled, and the result is stored.
+    """
+    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    share = min(1.0, max_rows / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    joined = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    return ScratchTables(docs.sparkSession, "toxicity").store(joined, "labelled")
+
+
+def fit(labelled: DataFrame, max_rows: int = MAX_ROWS, max_words: int = 500, min_docs: int = 3, min_z: float = 5.0) -> ToxicityModel:
     """Train on columns ``text`` and ``toxic``; rows without a label are ignored.
 
     The features are the ``max_words`` words whose share of toxic texts differs
