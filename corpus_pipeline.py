@@ -18,8 +18,7 @@ TOXIC_FROM = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold."""
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.labelled_texts(docs, read_table(spark, base_dir, "labels")))
     scored = toxicity.score_texts(docs, model, "_toxicity")
     return scored.where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
