@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from tests.oracle import compare_with_sql
@@ -103,8 +102,7 @@ class StandInIndex(DataSource):
         return _Writer(self.options)
 
 
-@pytest.mark.parametrize("mode", ["append", "complete"])
-def test_index_gets_documents_by_id(spark, monkeypatch, tmp_path, mode):
+def test_index_gets_documents_by_id(spark, monkeypatch, tmp_path):
     from tidemark.streaming import sinks
 
     spark.dataSource.register(StandInIndex)
