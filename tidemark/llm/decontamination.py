@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import SHINGLE_WORDS, shingles, word_hashes
+from tidemark.llm.words import SHINGLE_WORDS, free_name, shingles, word_hashes
 from tidemark.session import run_folder
 
 THRESHOLD = 0.8
@@ -94,7 +94,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    leaks = find_leaks(docs, benchmark, threshold).select(F.col("doc_id").alias("_id"), "text_key").distinct()
-    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.xxhash64("text"))
+    """The documents that contain no benchmark item, with all their columns. Null and empty texts stay.
+
+    The leaks are written first, so that Spark knows how few they are before it
+    plans the join with the whole texts.
+    """
+    leak_id, leak_key = free_name(docs, "_leak_id"), free_name(docs, "_leak_key")
+    path = f"{run_folder(docs.sparkSession, 'leaks')}/found"
+    find_leaks(docs, benchmark, threshold).select(
+        F.col("doc_id").alias(leak_id), F.col("text_key").alias(leak_key)).distinct().write.parquet(path)
+    leaks = docs.sparkSession.read.parquet(path)
+    same = F.col(leak_id).eqNullSafe(F.col("doc_id")) & (F.col(leak_key) == F.xxhash64("text"))
     return docs.join(leaks, same, "left_anti")

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import free_name
+
 BUCKETS = 1 << 14
 UNKNOWN = "und"
 
@@ -73,7 +75,10 @@ def fit(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel | None:
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred`` and ``score``; texts that are null or have no letter are ``und`` with score 0."""
+    """Add ``lang_pred`` and ``score``; texts that are null or have no letter are ``und`` with score 0.
+
+    Columns of these names in ``docs`` are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -88,4 +93,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 names[i] = name
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.withColumn("_found", predict(F.col("text"))).select(*[F.col(f"`{c}`") for c in docs.columns], "_found.lang_pred", "_found.score")
+    docs = docs.drop("lang_pred", "score")
+    found = free_name(docs, "_found")
+    return docs.withColumn(found, predict(F.col("text"))).select(
+        *[F.col(f"`{c}`") for c in docs.columns], f"{found}.lang_pred", f"{found}.score")

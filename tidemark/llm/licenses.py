@@ -172,6 +172,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]
     """Add ``licenses``, all licences of each whole text with their similarities, the nearest first.
 
     ``license`` (null if none) and ``similarity`` repeat the nearest one; null texts have none.
+    Columns of these names in ``docs`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(prepare(all_templates() if templates is None else templates))
 
@@ -182,6 +183,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]
         return pd.Series([[{"license": name, "similarity": s} for name, s in r] for r in ranked], dtype=object)
 
     first = F.get("licenses", F.lit(0))
+    docs = docs.drop("license", "similarity", "licenses")
     return docs.withColumn("licenses", scan(F.col("text"))).select(
         *[F.col(f"`{c}`") for c in docs.columns], first["license"].alias("license"),
         F.coalesce(first["similarity"], F.lit(0.0)).alias("similarity"), "licenses")

@@ -3,15 +3,14 @@
 Every document of a source is due the same number of copies. Whole copies are
 certain; the fractional rest is an inclusion probability. The flight moves these
 probabilities along directions that change neither the expected number of words
-nor of documents, until all but two per block are 0 or 1. Those left over meet
-in fewer, later blocks; the last two of a source land where its words come
+nor of documents. A dozen documents of all sizes sit out in every block and meet
+in fewer, later blocks; the last of a source land together where its words come
 nearest to the target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.session import run_folder
 
 BLOCK_ROWS = 4096
+# Documents of a block that sit out the flight. All outcomes of theirs are compared in the landing.
+SPARE_ROWS = 12
 MAX_REPEATS = 3.0
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -46,22 +47,23 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WE
     return target
 
 
-def flight(chance: np.ndarray, size: np.ndarray, seed: int, land: bool = False) -> np.ndarray:
+def flight(chance: np.ndarray, size: np.ndarray, seed: int, spare: int = SPARE_ROWS) -> np.ndarray:
     """Move probabilities to 0 or 1 while keeping the sums of chance and of chance x size.
 
-    At most two stay between 0 and 1; with ``land`` they are rounded, too.
+    Up to ``spare`` documents, from the smallest to the largest, aren't touched;
+    at most two others stay between 0 and 1.
     """
+    small = 1e-9
+    chance = np.where((chance > small) & (chance < 1 - small), chance, np.round(chance))
+    moving = np.flatnonzero((chance > 0) & (chance < 1))
+    by_size = moving[np.argsort(size[moving], kind="stable")]
+    resting = by_size[np.unique(np.linspace(0, len(by_size) - 1, spare).round().astype(int))] if spare and len(by_size) else by_size[:0]
     p = chance.astype(float).tolist()
     x = size.astype(float).tolist()
-    rng = np.random.default_rng(seed)
-    flips = rng.random(len(p) + 3).tolist()
-    small = 1e-9
+    flips = np.random.default_rng(seed).random(len(p)).tolist()
     held: list[int] = []
     turn = 0
-    for i in range(len(p)):
-        if not small < p[i] < 1 - small:
-            p[i] = float(round(p[i]))
-            continue
+    for i in np.setdiff1d(moving, resting).tolist():
         held.append(i)
         if len(held) < 3:
             continue
@@ -78,20 +80,27 @@ def flight(chance: np.ndarray, size: np.ndarray, seed: int, land: bool = False)
             if p[k] < small or p[k] > 1 - small:
                 p[k] = float(round(p[k]))
         held = [k for k in held if 0 < p[k] < 1]
-    if land and held:
-        # Of the few outcomes left, take the one nearest in words to the expectation.
-        ends = [dict(zip(held, ends)) for ends in product((0.0, 1.0), repeat=len(held))]
-        best = min(ends, key=lambda end: abs(sum((end[k] - p[k]) * x[k] for k in held)))
-        for k in held:
-            p[k] = best[k]
     return np.array(p)
 
 
-def _fly(land: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Round the few open probabilities to the outcome nearest in words to the expectation, then in documents."""
+    left = np.flatnonzero((chance > 0) & (chance < 1))
+    outcomes = np.arange(2 ** len(left))[:, None] >> np.arange(len(left)) & 1
+    words = np.abs(outcomes @ size[left].astype(float) - chance[left] @ size[left])
+    number = np.abs(outcomes.sum(axis=1) - chance[left].sum())
+    landed = chance.copy()
+    landed[left] = outcomes[np.lexsort((number, words.round(6)))[0]]
+    return landed
+
+
+def _fly(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def fly(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["text_key", "doc_id", "size"], kind="stable")
         seed = int(block["text_key"].to_numpy().view(np.uint64)[0])
-        return block.assign(chance=flight(block["chance"].to_numpy(), block["size"].to_numpy(), seed, land))
+        size = block["size"].to_numpy()
+        chance = flight(block["chance"].to_numpy(), size, seed)
+        return block.assign(chance=land(chance, size) if last else chance)
 
     return fly
 
@@ -122,7 +131,6 @@ def mix_sources(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     while True:
         blocks = -(-most // block_rows) if most else 1
         last = blocks <= 1
-
         spread = F.pmod(F.xxhash64("text_key", "doc_id", F.lit(level)), F.lit(blocks))
         rows.groupBy("source", spread.alias("block")).applyInPandas(_fly(last), rows.schema).write.parquet(f"{folder}/level-{level}")
         flown = spark.read.parquet(f"{folder}/level-{level}")
@@ -130,7 +138,7 @@ def mix_sources(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         done.append(flown.where(~open_row))
         if last:
             break
-        rows, most, level = flown.where(open_row), 2 * blocks, level + 1
+        rows, most, level = flown.where(open_row), (SPARE_ROWS + 2) * blocks, level + 1
     out = done[0]
     for more in done[1:]:
         out = out.union(more)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import ScratchTables
-from tidemark.llm.words import mix, shingles, word_hashes
+from tidemark.llm.words import free_name, mix, shingles, word_hashes
 
 BANDS, ROWS = 20, 5
 THRESHOLD = 0.8
@@ -272,11 +272,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, misses
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with one row left of each near-duplicate class, the one with the smallest id.
 
-    Rows that repeat the survivor's id and text count as copies as well.
+    Rows that repeat the survivor's id and text count as copies as well. Null and
+    empty texts are one class. Every column passes through, whatever its name.
     """
+    key, first_id, first_key = free_name(docs, "_key"), free_name(docs, "_first_id"), free_name(docs, "_first_key")
     classes = near_duplicate_classes(docs, threshold)
     winners = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("w")).select(
-        F.col("w.doc_id").alias("_id"), F.col("w.row_key").alias("_winner"))
-    kept = docs.withColumn("_key", _row_key()).join(
-        winners, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("_winner")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+        F.col("w.doc_id").alias(first_id), F.col("w.row_key").alias(first_key))
+    kept = docs.withColumn(key, _row_key()).join(
+        winners, F.col(first_id).eqNullSafe(F.col("doc_id")) & (F.col(key) == F.col(first_key)), "left_semi")
+    return kept.dropDuplicates(["doc_id", key]).drop(key)

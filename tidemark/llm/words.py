@@ -13,6 +13,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def free_name(rows: DataFrame, wanted: str) -> str:
+    """``wanted``, or a longer name if ``rows`` has such a column already."""
+    taken = {c.lower() for c in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def word_hashes(text: Column) -> Column:
     """64-bit hashes of the lower-cased words of a text, in order (null text: no words)."""
     found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
