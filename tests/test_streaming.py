@@ -105,6 +105,38 @@ def test_update_sink_replay_is_idempotent(spark):
     assert {(r.k, r.v) for r in table.read(spark).collect()} == {(1, 10), (2, 21), (None, 6)}
 
 
+def test_update_table_rewrites_only_touched_parts_and_drops_old_ones(spark):
+    from tidemark.streaming.sinks import SnapshotTable
+
+    work = run_folder(spark, "fixture-parts")
+    table = SnapshotTable(f"{work}/t", keys=["k"], part="day")
+    rows = lambda *r: spark.createDataFrame(r, "k INT, day INT, v INT")
+    read = lambda: {(r.k, r.day, r.v) for r in table.read(spark).collect()}
+    table.write_batch(rows((1, 1, 10), (2, 2, 20), (3, 2, 30)), 0)
+    table.write_batch(rows((2, 2, 21)), 1)
+    assert read() == {(1, 1, 10), (2, 2, 21), (3, 2, 30)}
+    assert table.versions(spark) == {"day=1": [0], "day=2": [0, 1]}
+    for _ in range(2):  # the second time as a replay
+        table.write_batch(rows((2, 2, 22), (4, 3, 40)), 2)
+        assert read() == {(1, 1, 10), (2, 2, 22), (3, 2, 30), (4, 3, 40)}
+        assert table.versions(spark) == {"day=1": [0], "day=2": [1, 2], "day=3": [2]}
+
+
+@pytest.mark.parametrize("mode,want", [("append", APPEND), ("update", UPDATE), ("complete", COMPLETE)])
+def test_daily_replay_of_days_in_many_files(spark, mode, want):
+    """One made-up batch per arrival day; the last day's records are stored first."""
+    from tidemark.streaming.replay import replay_days
+
+    work = run_folder(spark, "fixture-days")
+    write_batches(spark, f"{work}/topic", BATCHES)
+    records = spark.read.schema(MESSAGE_SCHEMA_DDL).option("recursiveFileLookup", "true").parquet(f"{work}/topic")
+    days = records.withColumn("timestamp", F.expr("timestamp + make_dt_interval(minute(timestamp))"))
+    found = replay_days(spark, reports.window_counts_job(mode), days.orderBy(F.desc("offset")).repartition(4), f"{work}/{mode}")
+    assert counts(found) == want
+    none = replay_days(spark, reports.window_counts_job(mode), days.limit(0), f"{work}/{mode}-empty")
+    assert none.count() == 0
+
+
 def test_continuous_trigger_returns_a_running_query(spark):
     work = run_folder(spark, "fixture-continuous")
     write_batches(spark, f"{work}/topic", BATCHES[:2])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.decode import decode_payloads
 from tidemark.operators.windows import select_fields, window_aggregate
 from tidemark.plans.jobspec import JobSpec, job_sql
-from tidemark.streaming.sinks import ROW_KEY, document_id
+from tidemark.streaming.sinks import ROW_DAY, ROW_KEY, document_id
 
 
 def decode_for_job(spec: JobSpec, messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -41,13 +41,17 @@ def profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
     return select_fields(aggregate(spark, spec, events), spec.select_fields)
 
 
-def keyed_profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
-    """The profile with ``ROW_KEY`` first: a digest of window and grouping values, selected or not."""
+def keyed_profile(spark: SparkSession, spec: JobSpec, events: DataFrame, dated: bool = False) -> DataFrame:
+    """The profile with ``ROW_KEY`` first: a digest of window and grouping values, selected or not.
+
+    ``dated`` adds ``ROW_DAY``, the number of the UTC day on which the window starts.
+    """
     rows = aggregate(spark, spec, events)
     grouping = [F.col(c) for c in (*spec.group_by_fields, *spec.group_by_key_fields)]
     key = document_id(F.lit(spec.job_name), F.col("window"), grouping).alias(ROW_KEY)
     chosen = [c for c in (spec.select_fields or ("*",))]
-    return rows.select(key, *[F.col(c) for c in chosen])
+    day = [F.floor(F.unix_seconds("window.start") / 86_400).cast("int").alias(ROW_DAY)] if dated else []
+    return rows.select(key, *day, *[F.col(c) for c in chosen])
 
 
 def run_batch_job(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from tidemark.plans.jobs import decode_for_job, keyed_profile
 from tidemark.operators.pivots import crosstab_long
 from tidemark.plans.jobspec import JobSpec, sql_conf
 from tidemark.sources.topic import stream_messages
-from tidemark.streaming.sinks import INDEX_FORMAT, ROW_KEY, DocumentSink, SnapshotTable
+from tidemark.streaming.sinks import INDEX_FORMAT, ROW_DAY, ROW_KEY, DocumentSink, SnapshotTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -99,7 +99,12 @@ def event_stream(spark: SparkSession, spec: JobSpec, source: StreamSource, keep=
 def watermarked_profile(spark: SparkSession, spec: JobSpec, events: DataFrame) -> DataFrame:
     """The job's keyed window profile with the watermark on its event-time field."""
     marked = events.withWatermark(spec.watermark_field, spec.watermark_duration)
-    return keyed_profile(spark, spec, marked)
+    return keyed_profile(spark, spec, marked, dated=_upserts(spec))
+
+
+def _upserts(spec: JobSpec) -> bool:
+    """True for jobs whose results are rows replaced by key in a file table."""
+    return spec.output_mode == "update" and spec.output_format != INDEX_FORMAT
 
 
 def run_until_caught_up(
@@ -167,7 +172,7 @@ def metrics_sink(spec: JobSpec, result: DataFrame, target: str, checkpoint: str)
     * ``es``, any mode: one document per row with a repeatable id, so an updated
       or recomputed row replaces its older document.
     * append to a file format: Spark's exactly-once file sink.
-    * update to a file format: upsert into a snapshot table.
+    * update to a file format: upsert into a snapshot table, of which only the days with changed windows are rewritten.
     * complete to a file format: the whole result replaces the table's contents each batch.
     """
     mode = spec.output_mode
@@ -178,7 +183,7 @@ def metrics_sink(spec: JobSpec, result: DataFrame, target: str, checkpoint: str)
     if mode == "append":
         plain = result.drop(ROW_KEY).writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         return plain.format(spec.output_format).option("path", target), None
-    table = SnapshotTable(target, keys=[ROW_KEY], mode=mode, format=spec.output_format)
+    table = SnapshotTable(target, keys=[ROW_KEY], mode=mode, format=spec.output_format, part=ROW_DAY if _upserts(spec) else None)
     return writer.foreachBatch(table.write_batch), table
 
 
@@ -225,12 +230,12 @@ def run_stream_job(
 def read_metrics(spark: SparkSession, run: dict) -> DataFrame:
     """Read back what a stream job wrote to its metrics target, without the row keys."""
     sink, keyed = run["sink"], run["schema"]
-    schema = T.StructType([f for f in keyed.fields if f.name != ROW_KEY])
+    schema = T.StructType([f for f in keyed.fields if f.name not in (ROW_KEY, ROW_DAY)])
     if isinstance(sink, DocumentSink):
         return sink.read(spark, schema).select(*[F.col(f"`{f.name}`") for f in schema.fields])
     if isinstance(sink, SnapshotTable):
         table = sink.read(spark, keyed)
-        return spark.createDataFrame([], schema) if table is None else table.drop(ROW_KEY)
+        return spark.createDataFrame([], schema) if table is None else table.drop(ROW_KEY, ROW_DAY)
     return spark.read.schema(schema).format(run["format"]).load(run["target"])
 
 

@@ -5,8 +5,8 @@ here writes a batch's output under a folder named by its batch id and
 replaces that folder as a whole, so a replay rewrites the same result:
 
 * ``SnapshotTable`` keeps a keyed table (update mode upserts, complete mode
-  rewrites). Batch ``n``'s snapshot is derived only from snapshot ``n-1`` and
-  batch ``n``'s rows; readers take the newest finished snapshot.
+  rewrites). What batch ``n`` writes follows only from earlier batches' folders
+  and batch ``n``'s rows; readers take the newest finished version of each part.
 * ``DocumentSink`` writes one document per row with a repeatable id to a search
   index, so a replay overwrites instead of duplicating. A folder of JSON
   documents takes the index's place while it can't be reached.
@@ -26,9 +26,14 @@ from pyspark.sql import types as T
 
 SNAPSHOT_PREFIX = "batch_id="
 ROW_KEY = "doc_id"
+# The day on which a row's window starts, as a number: the part of a table that holds it.
+ROW_DAY = "window_day"
 
 log = logging.getLogger(__name__)
 
+# Batch folders that didn't exist before this process wrote them.
+_made_here: set[str] = set()
+
 # Timestamps in documents carry an explicit UTC offset.
 DOC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
@@ -60,51 +65,95 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
 
 
 class SnapshotTable:
-    """A keyed table rewritten per micro-batch in any file format, idempotent per batch id."""
+    """A keyed table in any file format that takes each batch id once, however often it is sent.
+
+    Update mode replaces rows by key. With ``part``, a column that follows from the
+    key, a batch rewrites only the parts it has rows for, each under the batch's
+    folder; the others stay where an earlier batch wrote them. Complete mode
+    replaces the whole table. A part's last two versions are kept: the
+    current one, and the one from which a replayed batch starts again. Older
+    ones go if this process wrote them.
+    """
 
-    def __init__(self, root: str, keys: Sequence[str] = (), mode: str = "update", format: str = "parquet"):
+    def __init__(self, root: str, keys: Sequence[str] = (), mode: str = "update", format: str = "parquet", part: str | None = None):
         if mode not in ("update", "complete"):
             raise ValueError("snapshot tables take update or complete output")
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.mode = mode
         self.format = format
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/{SNAPSHOT_PREFIX}{batch_id}"
+        self.part = part
+
+    def _path(self, batch_id: int, part: str = "") -> str:
+        return f"{self.root}/{SNAPSHOT_PREFIX}{batch_id}" + (f"/{part}" if part else "")
+
+    def versions(self, spark: SparkSession) -> dict[str, list[int]]:
+        """The finished batches that wrote each part, ascending; a table without parts has the one part ""."""
+        found: dict[str, list[int]] = {}
+        for batch_id in finished_snapshots(spark, self.root):
+            parts = [""]
+            if self.part:
+                fs, folder = _hadoop_fs(spark, self._path(batch_id))
+                names = [status.getPath().getName() for status in fs.listStatus(folder)]
+                parts = [name for name in names if name.startswith(f"{self.part}=")]
+            for part in parts:
+                found.setdefault(part, []).append(batch_id)
+        return found
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.mode == "complete":
             self._write(batch, batch_id)
             return
-        # The batch is looked at three times; its aggregate runs once.
+        # The batch is looked at several times; its aggregate runs once.
         batch.persist()
         try:
-            # If nothing changed, the newest earlier snapshot stays current.
+            # If nothing changed, the earlier versions stay current.
             if not batch.isEmpty():
                 self._write(self._merged(batch, batch_id), batch_id)
         finally:
             batch.unpersist()
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").format(self.format).save(self._path(batch_id))
+        spark, path = rows.sparkSession, self._path(batch_id)
+        fs, folder = _hadoop_fs(spark, path)
+        if not fs.exists(folder):
+            _made_here.add(path)
+        if self.part:
+            # Rows of a part meet in few files; large parts are split again.
+            rows.hint("rebalance", self.part).write.mode("overwrite").format(self.format).partitionBy(self.part).save(path)
+        else:
+            rows.write.mode("overwrite").format(self.format).save(path)
+        self._drop_old(spark, batch_id)
+
+    def _drop_old(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove the versions that neither a reader nor a replay of ``batch_id`` needs."""
+        for part, batches in self.versions(spark).items():
+            for old in [b for b in batches if b < batch_id][:-1]:
+                if self._path(old) in _made_here:
+                    fs, folder = _hadoop_fs(spark, self._path(old, part))
+                    fs.delete(folder, True)
+
+    def _load(self, spark: SparkSession, current: Mapping[str, int], schema: T.StructType | None) -> DataFrame:
+        reader = spark.read.format(self.format)
+        reader = reader.schema(schema) if schema else reader
+        paths = [self._path(batch_id, part) for part, batch_id in sorted(current.items())]
+        return reader.option("basePath", self.root).load(paths).drop(SNAPSHOT_PREFIX.rstrip("="))
 
     def _merged(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
-        earlier = [b for b in finished_snapshots(spark, self.root) if b < batch_id]
-        if not earlier:
+        touched = {f"{self.part}={r[0]}" for r in batch.select(self.part).distinct().collect()} if self.part else {""}
+        earlier = {part: [b for b in batches if b < batch_id] for part, batches in self.versions(spark).items() if part in touched}
+        before = {part: batches[-1] for part, batches in earlier.items() if batches}
+        if not before:
             return batch
-        previous = spark.read.format(self.format).schema(batch.schema).load(self._path(earlier[-1]))
+        previous = self._load(spark, before, batch.schema)
         kept = previous.join(batch, null_safe_match(previous, batch, self.keys), "left_anti")
         return kept.unionByName(batch)
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
-        """The newest finished snapshot; formats without a schema of their own need ``schema``."""
-        done = finished_snapshots(spark, self.root)
-        if not done:
-            return None
-        reader = spark.read.format(self.format)
-        return (reader.schema(schema) if schema else reader).load(self._path(done[-1]))
+        """The newest version of every part; formats without a schema of their own need ``schema``."""
+        current = {part: batches[-1] for part, batches in self.versions(spark).items()}
+        return self._load(spark, current, schema) if current else None
 
 
 def document_id(job_name: Column, window: Column, keys: Sequence[Column]) -> Column:
