@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import compare_with_sql
+from tidemark.operators import metrics
 from tidemark.plans import event_reports as er
 
 CASES = [
@@ -84,3 +85,22 @@ def test_amount_quantiles_rank_bound(spark, sf001):
         ok = (F.col("hi") > F.col("lo")) & (F.col("lo") + 1 <= target + tol) & (F.col("hi") >= target - tol)
         assert ranks.where(~ok).count() == 0
         assert ranks.count() == q.count()
+
+
+def test_pane_profile_copies_panes_into_windows_without_their_ids(spark):
+    events = spark.sql("""
+        SELECT * FROM VALUES
+          ('a', timestamp'2025-03-01 00:10:00Z', 1.0, 'X'), ('a', timestamp'2025-03-01 00:20:00Z', 2.0, 'X'),
+          ('a', timestamp'2025-03-01 01:30:00Z', 4.0, 'X'), (NULL, timestamp'2025-03-01 02:00:00Z', NULL, 'X'),
+          ('b', timestamp'2025-03-01 02:00:00Z', NULL, NULL), ('c', NULL, 9.0, 'X')
+        AS t(id, timeField, amount, country)""")
+    out = metrics.pane_profile(events, duration_hours=2, slide_hours=1)
+    got = {(r.country, r.start): (r.rows, r.sum_amount, r.distinct_ids) for r in out.selectExpr("*", "hour(window_start) AS start").collect()}
+    assert got == {
+        ("X", 23): (2, 3.0, 1), ("X", 0): (3, 7.0, 1), ("X", 1): (2, 4.0, 1), ("X", 2): (1, None, 0),
+        (None, 1): (1, None, 1), (None, 2): (1, None, 1),
+    }
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    copied = next(line for line in plan.splitlines() if "Generate explode" in line)
+    below = plan[plan.index(copied):].splitlines()[1]
+    assert "_pane" in below and " id#" not in below

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import event_window, flatten_window
@@ -182,16 +182,14 @@ def pane_profile(
     ``duration / slide`` consecutive panes of one slide each. The plan:
 
     1. fold events per (pane, group, id) -- map-side combined, so a hot id
-       costs one row per pane and task before the first shuffle;
-    2. hash those pane rows by (group, id), so all panes of one id meet in
-       one task; copy each into the windows covering its pane and fold per
-       (window, group, id) right there -- no shuffle, and an id seen in many
-       panes of a window collapses to one row;
-    3. fold per (window, group): rows and sums add up, and each remaining
-       row is one distinct id.
-
-    Only pane-level rows cross the network, instead of one partial row per
-    event copy and window.
+       costs one row per pane and task;
+    2. note how many panes ago each id was last seen in its group: in a window,
+       an id counts at its first pane only, the one whose predecessor lies
+       before the window's start;
+    3. fold per (pane, group, panes since the id was last seen), which drops the ids;
+    4. copy these few rows into the windows covering their pane and fold per (window, group).
+
+    Ids cross the network once per pane that holds them, never once per window.
     """
     if duration_hours % slide_hours:
         raise ValueError("pane profiles need a slide that divides the window length")
@@ -205,20 +203,21 @@ def pane_profile(
             F.count(F.lit(1)).alias("_rows"),
             F.sum(F.col(amount_col).cast("double")).alias("_sum"),
         )
-        .repartition(*group_cols, id_col)
     )
-    copies = panes.select(
-        "_pane", *group_cols, id_col, "_rows", "_sum",
-        F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))).alias("_k"),
+    last_seen = F.lag("_pane").over(Window.partitionBy(*group_cols, id_col).orderBy("_pane"))
+    # Null at an id's first pane; least() skips nulls.
+    since = F.least(F.col("_pane") - last_seen, F.lit(fan_out).cast("bigint"))
+    folded = panes.withColumn("_since", since).groupBy("_pane", *group_cols, "_since").agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_sum").alias("_sum"),
+        F.count(F.col(id_col)).alias("_ids"),
     )
+    copies = folded.select("*", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))).alias("_k"))
     start_us = (F.col("_pane") - F.col("_k")) * F.lit(slide_us)
-    per_id = copies.groupBy(start_us.alias("_start_us"), *group_cols, id_col).agg(
-        F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum")
-    )
-    agg = per_id.groupBy("_start_us", *group_cols).agg(
+    agg = copies.groupBy(start_us.alias("_start_us"), *group_cols).agg(
         F.sum("_rows").alias("rows"),
         F.sum("_sum").alias("sum_amount"),
-        F.count(F.col(id_col)).alias("distinct_ids"),
+        F.sum(F.when(F.col("_since") > F.col("_k"), F.col("_ids")).otherwise(0)).alias("distinct_ids"),
     )
     return agg.select(
         F.timestamp_micros(F.col("_start_us")).alias("window_start"),
