@@ -26,6 +26,7 @@ from tidemark.plans.jobspec import JobSpec
 from tidemark.session import run_folder
 from tidemark.sources.topic import read_table
 from tidemark.streaming.jobs import (
+    decode_once,
     read_metrics,
     run_stream_job,
     run_until_caught_up,
@@ -152,10 +153,10 @@ def duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def output_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same window counts streamed in append, update and complete mode, side by side."""
     work = run_folder(spark, "output_modes")
-    source = table_as_stream(base_dir)
+    events = decode_once(spark, window_counts_job("append"), table_as_stream(base_dir), f"{work}/decoded")
     parts = []
     for mode in ("append", "update", "complete"):
-        run = run_stream_job(spark, window_counts_job(mode), source, f"{work}/{mode}")
+        run = run_stream_job(spark, window_counts_job(mode), events, f"{work}/{mode}")
         result = read_metrics(spark, run).select("window", "country", "count", "sum_amount")
         parts.append(result.withColumn("mode", F.lit(mode)))
     out = parts[0]
