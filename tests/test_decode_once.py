@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tidemark.plans import operator_queries
+from tidemark.plans import job_runs, operator_queries
 from tidemark.session import run_folder
 from tidemark.sources.topic import MESSAGE_SCHEMA_DDL
 from tidemark.streaming import jobs
@@ -40,6 +40,12 @@ def test_output_modes_decode_the_topic_once(spark, tmp_path, monkeypatch, payloa
     assert out.where("mode = 'complete'").count() == (6 if payloads else 0)
 
 
+def test_jobs_of_one_schema_decode_the_topic_once(spark, sf0001, monkeypatch):
+    decodings = count_decodings(monkeypatch)
+    job_runs.run_job_specs(spark, sf0001)
+    assert len(decodings) == 1
+
+
 def count_decodings(monkeypatch):
     decodings, decode = [], jobs.decode_for_job
 
