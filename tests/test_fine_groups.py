@@ -1,13 +1,16 @@
 """Grouping by fine keys: more records make more tasks, not larger ones."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from tests.oracle import compare_with_sql
 from tidemark.operators import windows
 from tidemark.plans.jobs import run_batch_job_on_messages
 from tidemark.plans.jobspec import JobSpec
 from tidemark.sources.topic import MESSAGE_SCHEMA_DDL
+from tidemark.streaming import reports
 
 HOUR = 3_600_000
 
@@ -28,3 +31,12 @@ def test_account_groups_per_task_are_bounded(spark, monkeypatch):
     assert found.agg(F.sum("count")).first()[0] == 4000
     assert found.count() == found.select("window", "id").distinct().count()
     assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < 150
+
+
+def test_exact_distinct_state_spreads_with_the_topic(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(windows, "WINDOWED_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(reports, "run_folder", lambda spark, purpose: f"{tmp_path}/run")
+    made_up_messages(spark, 400).write.parquet(f"{tmp_path}/messages.parquet")
+    found = reports.stream_exact_distinct(spark, str(tmp_path))
+    assert len([name for name in os.listdir(f"{tmp_path}/run/checkpoint/state/0") if name.isdigit()]) == 24
+    compare_with_sql(found, reports.STREAM_EXACT_DISTINCT_SQL.replace("FROM messages", f"FROM read_parquet('{tmp_path}/messages.parquet/*.parquet')"), str(tmp_path / "none"))
