@@ -28,6 +28,17 @@ def test_signatures_estimate_weighted_jaccard():
     assert np.mean(heavy == light) == pytest.approx(2.5 / 4, abs=0.05)
 
 
+def test_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    # Made-up texts that differ in one word each.
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[: i % 300], f"own{i}", *words[i % 300 + 1 :]])) for i in range(600)]
+    compared, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.select("class_id").distinct().count() == 1
+    assert sum(compared) < 2 * near_duplicates.BANDS * len(rows) < len(rows) * (len(rows) - 1) / 4
+
+
 def test_near_duplicates_keep_one_of_each_class(spark):
     base, other = words(1, 300), words(2, 300)
     edited = [*base[:150], "changed", *base[151:]]
